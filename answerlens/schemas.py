@@ -32,8 +32,10 @@ class EntitySpec:
 
     @property
     def parsed_fields(self) -> tuple[Field, ...]:
-        """Fields whose text must parse (integers and dates), in listed order."""
-        return tuple(f for f in self.fields if f.kind in (INT, DATE))
+        """Fields whose text must parse (integers and dates): required ones
+        first, then optional ones, each in listed order."""
+        parsed = [f for f in self.fields if f.kind in (INT, DATE)]
+        return tuple([f for f in parsed if f.required] + [f for f in parsed if not f.required])
 
     @property
     def required_fields(self) -> tuple[Field, ...]:
