@@ -18,7 +18,9 @@ from answerlens.operators import aggregates as agg
 from answerlens.operators import analytics
 from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
-from answerlens.sources import dumps
+from answerlens.operators import model
+from answerlens.sources import dumps, listing
+from answerlens.storage import new_work_dir
 from answerlens.tables import DumpTables
 
 
@@ -222,3 +224,89 @@ def accepted_id_vs_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+# The acceptance model.
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared model rows, persisted: the fit iterates over them many times."""
+    from pyspark import StorageLevel
+
+    return model.prepared(model_input(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.feature_vectors(model_input(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.train_test_split(model_input(spark, tables_dir))
+
+
+def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.scaled_features(_model_rows(spark, tables_dir))
+
+
+def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.scaler_statistics(_model_rows(spark, tables_dir))
+
+
+def _fitted(spark: SparkSession, tables_dir: str):
+    rows = _model_rows(spark, tables_dir)
+    return rows, model.fit_acceptance_model(rows)
+
+
+def train_acceptance_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fits the model, saves it for scoring, returns its eleven coefficients."""
+    _, fitted = _fitted(spark, tables_dir)
+    fitted.write().save(model_dir or new_work_dir(spark, "acceptance-model"))
+    return model.model_coefficients(spark, fitted)
+
+
+def score_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, fitted = _fitted(spark, tables_dir)
+    return model.score_answers(fitted, rows)
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.feature_correlation(scaled_features(spark, tables_dir))
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.roc_auc(score_answers(spark, tables_dir), bins=0)
+
+
+def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.roc_auc(score_answers(spark, tables_dir), bins=1000)
+
+
+def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.confusion_counts(score_answers(spark, tables_dir))
+
+
+def model_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole modelling run: saves the fitted model and writes the report table."""
+    out_dir = out_dir or new_work_dir(spark, "model-report")
+    rows, fitted = _fitted(spark, tables_dir)
+    fitted.write().save(os.path.join(out_dir, "model"))
+    report = model.model_report(spark, rows, fitted)
+    report.write.parquet(os.path.join(out_dir, "report"))
+    return spark.read.parquet(os.path.join(out_dir, "report"))
+
+
+# The download listing.
+
+def archive_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.archive_catalog(listing.read_listing(spark, tables_dir))
+
+
+def dump_file_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.dump_file_keys(archive_catalog(spark, tables_dir))
+
+
+def site_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.site_key_collisions(dump_file_keys(spark, tables_dir))
+
+
+def archive_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.archive_sizes(listing.read_listing(spark, tables_dir))
