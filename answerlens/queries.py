@@ -19,7 +19,8 @@ from answerlens.operators import analytics
 from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
 from answerlens.operators import model
-from answerlens.sources import dumps, listing
+from answerlens.plans import jobs
+from answerlens.sources import csv_export, dumps, listing
 from answerlens.storage import new_work_dir
 from answerlens.tables import DumpTables
 
@@ -310,3 +311,35 @@ def site_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.archive_sizes(listing.read_listing(spark, tables_dir))
+
+
+# CSV hand-over and the writing jobs.
+
+def write_features_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the feature table as headed CSV into a new folder; returns the rows written."""
+    path = out_dir or new_work_dir(spark, "features-csv")
+    csv_export.write_features_csv(answer_features(spark, tables_dir), path)
+    return csv_export.read_features_csv(spark, path)
+
+
+def read_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads back a CSV export of these tables under the fixed schema."""
+    path = new_work_dir(spark, "features-csv")
+    csv_export.write_features_csv(answer_features(spark, tables_dir), path)
+    return csv_export.read_features_csv(spark, path)
+
+
+def answer_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.answer_features_job(spark, tables_dir, out_dir or new_work_dir(spark, "extraction"))
+
+
+def stage_listed_sites(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.stage_listed_sites(spark, tables_dir, out_dir or new_work_dir(spark, "staging"))
+
+
+def refresh_site_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refreshes a per-site feature table from the newest dumps; a second pass changes nothing."""
+    out_dir = out_dir or new_work_dir(spark, "site-features")
+    jobs.refresh_site_features(spark, tables_dir, out_dir)
+    jobs.refresh_site_features(spark, tables_dir, out_dir)
+    return jobs.read_features(spark, os.path.join(out_dir, "features"))

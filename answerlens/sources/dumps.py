@@ -130,9 +130,23 @@ def parse_rows(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def parsed_current_rows(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    """Row lines of the current dumps of one entity, parsed (valid and rejected)."""
-    lines = current_lines(read_dump_table(spark, tables_dir, entity))
+def only_sites(rows: DataFrame, sites: DataFrame | None) -> DataFrame:
+    """Rows of the listed sites only; ``sites`` (one row per site) is broadcast."""
+    if sites is None:
+        return rows
+    return rows.join(bounded_broadcast(sites.select("site_id").distinct()), "site_id", "left_semi")
+
+
+def parsed_current_rows(
+    spark: SparkSession, tables_dir: str, entity: str, sites: DataFrame | None = None
+) -> DataFrame:
+    """Row lines of the current dumps of one entity, parsed (valid and rejected).
+
+    ``sites`` optionally restricts the read to some sites (for incremental
+    refreshes); the restriction is applied before the dump filter and parse.
+    """
+    rows = only_sites(read_dump_table(spark, tables_dir, entity), sites)
+    lines = current_lines(rows)
     return parse_rows(lines.where(is_row_line(F.col("line"))), ENTITIES[entity])
 
 
@@ -141,10 +155,10 @@ def typed_rows(parsed: DataFrame, spec: EntitySpec) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("site_id", "line_no", *spec.columns)
 
 
-def scan_entity(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+def scan_entity(spark: SparkSession, tables_dir: str, entity: str, sites: DataFrame | None = None) -> DataFrame:
     """Typed, validated rows of one entity over every site's current dump."""
     spec = ENTITIES[entity]
-    return typed_rows(parsed_current_rows(spark, tables_dir, entity), spec)
+    return typed_rows(parsed_current_rows(spark, tables_dir, entity, sites), spec)
 
 
 def scan_posts(spark, tables_dir):

@@ -8,39 +8,44 @@ blocks that are lost with an executor are recomputed from the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from answerlens.operators import answers as answer_ops
 from answerlens.operators.features import answer_side, attach_profiles, user_profiles
+from answerlens.schemas import ENTITIES
 from answerlens.sources import dumps
 
-# Post columns the feature table needs; the body is reduced to its word count.
-POST_FACTS = (
-    "site_id",
-    "line_no",
-    "Id",
-    "PostTypeId",
-    "ParentId",
-    "AcceptedAnswerId",
-    "CreationDate",
-    "Score",
-    "ViewCount",
-    "Body",
-    "OwnerUserId",
-    "ClosedDate",
-    "CommentCount",
-    "FavoriteCount",
-)
-
-
 class DumpTables:
-    def __init__(self, spark: SparkSession, tables_dir: str, persist: bool = True):
+    """Typed entity tables, either parsed from raw dump lines in ``tables_dir``
+    or, with ``typed_dir``, read from a typed store written by the extraction
+    job (one Parquet table per entity, partitioned by site_id).
+
+    ``sites`` restricts every raw read to the listed sites.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str | None = None,
+        persist: bool = True,
+        typed_dir: str | None = None,
+        sites: DataFrame | None = None,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.persist = persist
+        self.typed_dir = typed_dir
+        self.sites = sites
+        self.persist = persist and typed_dir is None
         self._memo: dict[str, DataFrame] = {}
 
+    def _read(self, entity: str) -> DataFrame:
+        if self.typed_dir is not None:
+            return read_typed(self.spark, self.typed_dir, entity)
+        return dumps.scan_entity(self.spark, self.tables_dir, entity, self.sites)
+
     def _keep(self, key: str, build) -> DataFrame:
         if key not in self._memo:
             df = build()
@@ -50,7 +55,7 @@ class DumpTables:
         return self._memo[key]
 
     def scan(self, entity: str) -> DataFrame:
-        return self._keep(entity, lambda: dumps.scan_entity(self.spark, self.tables_dir, entity))
+        return self._keep(entity, lambda: self._read(entity))
 
     @property
     def posts(self) -> DataFrame:
@@ -79,7 +84,7 @@ class DumpTables:
     def post_rows_without_body(self) -> DataFrame:
         """Answers and questions, body reduced to a word count; parsed once."""
         def build():
-            posts = dumps.scan_entity(self.spark, self.tables_dir, "post")
+            posts = self._read("post")
             kept = posts.where("PostTypeId IN (1, 2)")
             return answer_ops.answers(kept).unionByName(
                 answer_ops.open_questions(kept).select(
@@ -111,3 +116,13 @@ class DumpTables:
     def answer_features(self) -> DataFrame:
         """The 27-column feature table of every site."""
         return attach_profiles(self.answer_side(), self.user_profiles())
+
+
+def typed_path(typed_dir: str, entity: str) -> str:
+    return os.path.join(typed_dir, entity)
+
+
+def read_typed(spark: SparkSession, typed_dir: str, entity: str) -> DataFrame:
+    """A typed entity table written by the extraction job, columns in scan order."""
+    spec = ENTITIES[entity]
+    return spark.read.parquet(typed_path(typed_dir, entity)).select("site_id", "line_no", *spec.columns)
