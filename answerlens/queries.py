@@ -22,6 +22,7 @@ from answerlens.operators import model
 from answerlens.plans import jobs
 from answerlens.sources import csv_export, dumps, listing
 from answerlens.storage import new_work_dir
+from answerlens.streaming import ingest as streams
 from answerlens.tables import DumpTables
 
 
@@ -343,3 +344,27 @@ def refresh_site_features(spark: SparkSession, tables_dir: str, out_dir: str | N
     jobs.refresh_site_features(spark, tables_dir, out_dir)
     jobs.refresh_site_features(spark, tables_dir, out_dir)
     return jobs.read_features(spark, os.path.join(out_dir, "features"))
+
+
+# Streams over landed dump files.
+
+def ingest_dumps_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingests the dump tables as streams, restarts once, and reports what is stored."""
+    out_dir = out_dir or new_work_dir(spark, "ingest")
+    streams.ingest_dumps(spark, tables_dir, out_dir)
+    streams.ingest_dumps(spark, tables_dir, out_dir)
+    return streams.ingest_summary(spark, out_dir)
+
+
+def streaming_vote_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "vote-counts")
+    streams.stream_vote_counts(spark, tables_dir, out_dir)
+    streams.stream_vote_counts(spark, tables_dir, out_dir)
+    return streams.current_vote_counts(spark, out_dir)
+
+
+def streaming_answer_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "stream-features")
+    streams.stream_answer_features(spark, tables_dir, out_dir)
+    streams.stream_answer_features(spark, tables_dir, out_dir)
+    return streams.read_stream_features(spark, out_dir)

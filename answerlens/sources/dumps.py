@@ -150,6 +150,15 @@ def parsed_current_rows(
     return parse_rows(lines.where(is_row_line(F.col("line"))), ENTITIES[entity])
 
 
+_SQL_TYPES = {INT: "int", DATE: "bigint", TEXT: "string", WORDS: "int"}
+
+
+def typed_schema(spec: EntitySpec) -> str:
+    """DDL of a typed entity table: site_id, line_no, then the scan columns."""
+    cols = ", ".join(f"`{f.column}` {_SQL_TYPES[f.kind]}" for f in spec.fields)
+    return f"site_id string, line_no bigint, {cols}"
+
+
 def typed_rows(parsed: DataFrame, spec: EntitySpec) -> DataFrame:
     """Valid rows of a parsed frame: ``site_id, line_no`` and the typed columns."""
     return parsed.where(F.col("reason").isNull()).select("site_id", "line_no", *spec.columns)

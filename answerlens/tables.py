@@ -23,7 +23,8 @@ class DumpTables:
     or, with ``typed_dir``, read from a typed store written by the extraction
     job (one Parquet table per entity, partitioned by site_id).
 
-    ``sites`` restricts every raw read to the listed sites.
+    ``sites`` restricts every raw read to the listed sites; ``reader``, a
+    function of the entity name, replaces both sources.
     """
 
     def __init__(
@@ -33,15 +34,19 @@ class DumpTables:
         persist: bool = True,
         typed_dir: str | None = None,
         sites: DataFrame | None = None,
+        reader=None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.typed_dir = typed_dir
         self.sites = sites
-        self.persist = persist and typed_dir is None
+        self.reader = reader
+        self.persist = persist and typed_dir is None and reader is None
         self._memo: dict[str, DataFrame] = {}
 
     def _read(self, entity: str) -> DataFrame:
+        if self.reader is not None:
+            return self.reader(entity)
         if self.typed_dir is not None:
             return read_typed(self.spark, self.typed_dir, entity)
         return dumps.scan_entity(self.spark, self.tables_dir, entity, self.sites)
@@ -125,4 +130,8 @@ def typed_path(typed_dir: str, entity: str) -> str:
 def read_typed(spark: SparkSession, typed_dir: str, entity: str) -> DataFrame:
     """A typed entity table written by the extraction job, columns in scan order."""
     spec = ENTITIES[entity]
-    return spark.read.parquet(typed_path(typed_dir, entity)).select("site_id", "line_no", *spec.columns)
+    return (
+        spark.read.schema(dumps.typed_schema(spec))
+        .parquet(typed_path(typed_dir, entity))
+        .select("site_id", "line_no", *spec.columns)
+    )
