@@ -1,9 +1,12 @@
 """Join helpers that keep small lookup tables from forcing a shuffle of big ones.
 
-A broadcast is only planned after the small side has been measured: it is
-cached, its rows are counted up to a bound, and only when it fits is it
-broadcast. Beyond the bound the plain join is used and Spark shuffles both
-sides (adaptive execution may still pick a broadcast at run time).
+A broadcast is only planned after the small side has been measured: its rows
+are counted up to a bound, and only when it fits is it broadcast. Beyond the
+bound the plain join is used and Spark shuffles both sides (adaptive
+execution may still pick a broadcast at run time). The small sides here are
+aggregates over a few narrow columns, so counting them first costs one short
+extra pass; they are not cached, because a cached plan over a folder that a
+job keeps writing would be served stale.
 """
 
 from __future__ import annotations
@@ -16,11 +19,6 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The measured table is cached so the count and the join share one
-    computation; losing the cache only costs a recomputation.
-    """
-    small = small.cache()
+    """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows."""
     rows = small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small
