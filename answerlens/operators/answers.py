@@ -34,7 +34,7 @@ def answers(posts: DataFrame) -> DataFrame:
         F.col("CreationDate").alias("AnswerCreationDate"),
         "Score",
         F.coalesce("ViewCount", zero).alias("ViewCount"),
-        word_count(F.col("Body")).alias("BodyLength"),
+        word_count("Body").alias("BodyLength"),
         "OwnerUserId",
         F.coalesce("CommentCount", zero).alias("CommentCount"),
         F.coalesce("FavoriteCount", zero).alias("FavoriteCount"),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from answerlens.functions.columns import epoch_millis, present, typed_int, word_count
+from answerlens.functions.columns import epoch_millis_sql, int_sql, present_sql, quote, sql_string, word_count_sql
 from answerlens.plans.joins import bounded_broadcast
 from answerlens.schemas import DATE, ENTITIES, INT, ROW_PREFIX, TEXT, WORDS, EntitySpec
 
@@ -38,10 +38,16 @@ XML_OPTIONS = {
 LINE_COLUMNS = ("site_id", "dump_at", "line_no", "line")
 
 
+LINE_SCHEMA = "site_id string, dump_at timestamp, line_no bigint, line string"
+
+
 def read_dump_table(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    """The raw dump lines of one entity, as staged under ``tables_dir``."""
+    """The raw dump lines of one entity, as staged under ``tables_dir``.
+
+    The schema is given, so no footer is read to plan the scan.
+    """
     spec = ENTITIES[entity]
-    return spark.read.parquet(os.path.join(tables_dir, f"{spec.table}.parquet"))
+    return spark.read.schema(LINE_SCHEMA).parquet(os.path.join(tables_dir, f"{spec.table}.parquet"))
 
 
 def latest_dump_per_site(rows: DataFrame) -> DataFrame:
@@ -49,16 +55,65 @@ def latest_dump_per_site(rows: DataFrame) -> DataFrame:
     return rows.groupBy("site_id").agg(F.max("dump_at").alias("dump_at"))
 
 
-def current_lines(rows: DataFrame) -> DataFrame:
+# Sites times entities; real listings hold a few hundred sites.
+MAX_INDEX_ROWS = 200_000
+INDEX_SCHEMA = "site_id string, entity string, dump_at timestamp"
+
+
+def current_dump_index(spark: SparkSession, tables_dir: str, entities=tuple(ENTITIES)) -> DataFrame:
+    """(site_id, entity, dump_at) of every site's current dump of each entity.
+
+    One aggregation over the narrow site_id and dump_at columns of all the
+    tables. The result has one row per site and entity; when it stays within
+    ``MAX_INDEX_ROWS`` it is fetched once and shipped to every task as a
+    broadcast table, so line tables are filtered where they are read and are
+    never shuffled for it. A larger index stays a distributed join input.
+    """
+    parts = [
+        read_dump_table(spark, tables_dir, e).select("site_id", "dump_at").withColumn("entity", F.lit(e))
+        for e in entities
+    ]
+    index = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("site_id", "entity")
+        .agg(F.max("dump_at").alias("dump_at"))
+        .select("site_id", "entity", "dump_at")
+    )
+    rows = index.limit(MAX_INDEX_ROWS + 1).collect()
+    if len(rows) > MAX_INDEX_ROWS:
+        return index
+    return F.broadcast(spark.createDataFrame(rows, INDEX_SCHEMA))
+
+
+def current_lines(rows: DataFrame, entity: str | None = None, index: DataFrame | None = None) -> DataFrame:
     """Lines of each site's current dump.
 
-    The per-site maximum is tiny (one row per site), so it is measured and
-    broadcast; the line table itself is never shuffled for this filter.
+    With an ``index`` from ``current_dump_index`` the entity's entries are
+    used; otherwise the per-site maximum of ``rows`` is measured and
+    broadcast when small.
     """
-    latest = bounded_broadcast(latest_dump_per_site(rows))
+    if index is None:
+        latest = bounded_broadcast(latest_dump_per_site(rows))
+    else:
+        latest = index.where(F.col("entity") == F.lit(entity)).select("site_id", "dump_at")
     return rows.join(latest, ["site_id", "dump_at"], "left_semi")
 
 
+def spread(lines: DataFrame, source: DataFrame) -> DataFrame:
+    """Spreads lines over all cores when their ``source`` scan has fewer splits.
+
+    XML parsing is CPU-bound; a table stored as a few large row groups would
+    otherwise be parsed by a few tasks. Tables read in at least as many
+    splits as there are cores (any large table) are left as they are, so no
+    shuffle is added at scale. Only the plain file scan is inspected, which
+    lists files but runs no job.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def is_row_line(line: Column) -> Column:
     return line.startswith(ROW_PREFIX)
 
@@ -69,24 +124,25 @@ def xml_schema(spec: EntitySpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def _typed(field, text: Column) -> Column:
+def _typed_sql(field) -> str:
+    raw = quote("_" + field.attribute)
     if field.kind == INT:
-        return typed_int(text)
+        return int_sql(raw)
     if field.kind == DATE:
-        return epoch_millis(text)
+        return epoch_millis_sql(raw)
     if field.kind == TEXT:
-        return F.coalesce(text, F.lit(""))
+        return f"coalesce({raw}, '')"
     if field.kind == WORDS:
-        return word_count(F.coalesce(text, F.lit("")))
+        return word_count_sql(f"coalesce({raw}, '')")
     raise ValueError(field.kind)
 
 
-def _first(cases: list[tuple[Column, str]]) -> Column:
+def _first_sql(cases: list[tuple[str, str]]) -> str:
     """Name of the first case whose condition holds, else NULL."""
-    out = None
-    for cond, name in cases:
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out if out is not None else F.lit(None).cast("string")
+    if not cases:
+        return "CAST(NULL AS STRING)"
+    whens = " ".join(f"WHEN {cond} THEN {sql_string(name)}" for cond, name in cases)
+    return f"CASE {whens} END"
 
 
 def parse_rows(lines: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -98,35 +154,37 @@ def parse_rows(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     well-formed element), 'missing' (first absent or empty required
     attribute) or 'unparsable' (first attribute, required then optional, whose
     text is not a valid integer or date).
+
+    The projections are Spark SQL text, so building the plan costs a few
+    calls into the JVM however many attributes the entity reads.
     """
-    schema = xml_schema(spec)
+    options = ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in XML_OPTIONS.items())
+    ddl = ", ".join(f"{quote(f.name)} STRING" for f in xml_schema(spec).fields)
+    parse = f"inline(array(from_xml(line, {sql_string(ddl)}, map({options}))))"
     # inline(array(...)) evaluates from_xml once per line even after the
     # optimizer pushes filters on its fields down.
-    parsed = lines.select(
+    parsed = lines.selectExpr(*LINE_COLUMNS, parse)
+    typed = parsed.selectExpr(
         *LINE_COLUMNS,
-        F.inline(F.array(F.from_xml(F.col("line"), schema, XML_OPTIONS))),
+        f"{quote(CORRUPT)} IS NOT NULL AS _malformed",
+        *[f"{present_sql(quote('_' + f.attribute))} AS {quote('_has_' + f.attribute)}" for f in spec.fields],
+        *[f"{_typed_sql(f)} AS {quote(f.column)}" for f in spec.fields],
+    )
+    missing = _first_sql([(f"NOT {quote('_has_' + f.attribute)}", f.attribute) for f in spec.required_fields])
+    unparsable = _first_sql(
+        [(f"{quote('_has_' + f.attribute)} AND {quote(f.column)} IS NULL", f.attribute) for f in spec.parsed_fields]
     )
-    raw = {f.attribute: F.col("_" + f.attribute) for f in spec.fields}
-    typed = {f.column: _typed(f, raw[f.attribute]) for f in spec.fields}
-    malformed = F.col(CORRUPT).isNotNull()
-    missing = [(~present(raw[f.attribute]), f.attribute) for f in spec.required_fields]
-    unparsable = [
-        (present(raw[f.attribute]) & typed[f.column].isNull(), f.attribute)
-        for f in spec.parsed_fields
-    ]
-    missing_field = _first(missing)
-    unparsable_field = _first(unparsable)
     reason = (
-        F.when(malformed, F.lit("malformed"))
-        .when(missing_field.isNotNull(), F.lit("missing"))
-        .when(unparsable_field.isNotNull(), F.lit("unparsable"))
+        "CASE WHEN _malformed THEN 'malformed' "
+        f"WHEN ({missing}) IS NOT NULL THEN 'missing' "
+        f"WHEN ({unparsable}) IS NOT NULL THEN 'unparsable' END"
     )
-    field = F.when(~malformed, F.coalesce(missing_field, unparsable_field))
-    return parsed.select(
+    field = f"CASE WHEN NOT _malformed THEN coalesce({missing}, {unparsable}) END"
+    return typed.selectExpr(
         *LINE_COLUMNS,
-        *[typed[c].alias(c) for c in spec.columns],
-        reason.alias("reason"),
-        field.alias("field"),
+        *[quote(c) for c in spec.columns],
+        f"{reason} AS reason",
+        f"{field} AS field",
     )
 
 
@@ -138,16 +196,23 @@ def only_sites(rows: DataFrame, sites: DataFrame | None) -> DataFrame:
 
 
 def parsed_current_rows(
-    spark: SparkSession, tables_dir: str, entity: str, sites: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    entity: str,
+    sites: DataFrame | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Row lines of the current dumps of one entity, parsed (valid and rejected).
 
     ``sites`` optionally restricts the read to some sites (for incremental
-    refreshes); the restriction is applied before the dump filter and parse.
+    refreshes); ``index`` is a ``current_dump_index`` to reuse.
     """
-    rows = only_sites(read_dump_table(spark, tables_dir, entity), sites)
-    lines = current_lines(rows)
-    return parse_rows(lines.where(is_row_line(F.col("line"))), ENTITIES[entity])
+    raw = read_dump_table(spark, tables_dir, entity)
+    rows = only_sites(raw, sites)
+    if index is None:
+        index = current_dump_index(spark, tables_dir, (entity,))
+    lines = current_lines(rows, entity, index).where(is_row_line(F.col("line")))
+    return parse_rows(spread(lines, raw), ENTITIES[entity])
 
 
 _SQL_TYPES = {INT: "int", DATE: "bigint", TEXT: "string", WORDS: "int"}
@@ -164,10 +229,16 @@ def typed_rows(parsed: DataFrame, spec: EntitySpec) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("site_id", "line_no", *spec.columns)
 
 
-def scan_entity(spark: SparkSession, tables_dir: str, entity: str, sites: DataFrame | None = None) -> DataFrame:
+def scan_entity(
+    spark: SparkSession,
+    tables_dir: str,
+    entity: str,
+    sites: DataFrame | None = None,
+    index: DataFrame | None = None,
+) -> DataFrame:
     """Typed, validated rows of one entity over every site's current dump."""
     spec = ENTITIES[entity]
-    return typed_rows(parsed_current_rows(spark, tables_dir, entity, sites), spec)
+    return typed_rows(parsed_current_rows(spark, tables_dir, entity, sites, index), spec)
 
 
 def scan_posts(spark, tables_dir):
@@ -201,8 +272,9 @@ def _with_entity(df: DataFrame, entity: str) -> DataFrame:
 def scan_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row lines of every site's current dump in all six tables, unparsed."""
     parts = []
+    index = current_dump_index(spark, tables_dir)
     for entity in ENTITIES:
-        lines = current_lines(read_dump_table(spark, tables_dir, entity))
+        lines = current_lines(read_dump_table(spark, tables_dir, entity), entity, index)
         parts.append(
             _with_entity(lines.where(is_row_line(F.col("line"))), entity).select(
                 "site_id", "entity", "line_no", "line"
@@ -214,8 +286,9 @@ def scan_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: every current row line its typed scan rejects, with the reason."""
     parts = []
+    index = current_dump_index(spark, tables_dir)
     for entity in ENTITIES:
-        parsed = parsed_current_rows(spark, tables_dir, entity)
+        parsed = parsed_current_rows(spark, tables_dir, entity, index=index)
         parts.append(
             _with_entity(parsed.where(F.col("reason").isNotNull()), entity).select(
                 "site_id", "entity", "line_no", "reason", "field", "line"
@@ -231,8 +304,10 @@ def dump_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     and mis-indented lines are counted without being parsed.
     """
     parts = []
+    index = current_dump_index(spark, tables_dir)
     for entity, spec in ENTITIES.items():
-        lines = current_lines(read_dump_table(spark, tables_dir, entity))
+        raw = read_dump_table(spark, tables_dir, entity)
+        lines = spread(current_lines(raw, entity, index), raw)
         is_row = is_row_line(F.col("line"))
         # Parse row lines only; other lines keep a NULL struct and are not rows.
         parsed = parse_rows(lines.where(is_row), spec).select(

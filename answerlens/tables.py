@@ -1,9 +1,10 @@
 """Typed entity tables of one staged dump folder, built once per use.
 
-``DumpTables`` hands out the typed scans of a folder of dump tables. A scan
-that several parts of one plan read (posts feed both answers and questions)
-is parsed once and persisted, so the XML parse never runs twice; persisted
-blocks that are lost with an executor are recomputed from the scan.
+``DumpTables`` hands out the typed scans of a folder of dump tables. Posts
+feed both sides of the answer-to-question join, so their narrow projection
+(the body reduced to a word count) is parsed once and persisted; persisted
+blocks lost with an executor are recomputed from the scan. The other scans
+are read once per plan and are not persisted.
 """
 
 from __future__ import annotations
@@ -43,18 +44,25 @@ class DumpTables:
         self.reader = reader
         self.persist = persist and typed_dir is None and reader is None
         self._memo: dict[str, DataFrame] = {}
+        self._index: DataFrame | None = None
+
+    def index(self) -> DataFrame:
+        """Current dump of every site and entity, computed once for all scans."""
+        if self._index is None:
+            self._index = dumps.current_dump_index(self.spark, self.tables_dir)
+        return self._index
 
     def _read(self, entity: str) -> DataFrame:
         if self.reader is not None:
             return self.reader(entity)
         if self.typed_dir is not None:
             return read_typed(self.spark, self.typed_dir, entity)
-        return dumps.scan_entity(self.spark, self.tables_dir, entity, self.sites)
+        return dumps.scan_entity(self.spark, self.tables_dir, entity, self.sites, self.index())
 
-    def _keep(self, key: str, build) -> DataFrame:
+    def _keep(self, key: str, build, persist: bool = False) -> DataFrame:
         if key not in self._memo:
             df = build()
-            if self.persist:
+            if persist and self.persist:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._memo[key] = df
         return self._memo[key]
@@ -97,7 +105,7 @@ class DumpTables:
                 ),
                 allowMissingColumns=True,
             )
-        return self._keep("post_facts", build)
+        return self._keep("post_facts", build, persist=True)
 
     def answers(self) -> DataFrame:
         facts = self.post_rows_without_body()

@@ -1,15 +1,13 @@
 """Typed column parsers and the category counter on hand-picked values."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from answerlens.functions.columns import epoch_millis, typed_int, word_count
 from answerlens.operators.aggregates import category_counts
 
 
 def _one(spark, expr, values, ddl="v string"):
     df = spark.createDataFrame([(v,) for v in values], ddl)
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_typed_int(spark):
