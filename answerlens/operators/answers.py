@@ -22,11 +22,32 @@ ANSWER_COLUMNS = (
 )
 
 
-def answers(posts: DataFrame) -> DataFrame:
-    """Valid type-2 posts that name a parent, with counts defaulted to 0 and
-    the body reduced to its word count."""
+def post_facts(posts: DataFrame) -> DataFrame:
+    """Answers and questions with the body reduced to its word count.
+
+    The narrow projection both sides of the answer-to-question join read.
+    """
+    return posts.where(F.col("PostTypeId").isin(1, 2)).select(
+        "site_id",
+        "line_no",
+        "Id",
+        "PostTypeId",
+        "ParentId",
+        "CreationDate",
+        "Score",
+        "ViewCount",
+        word_count("Body").alias("BodyLength"),
+        "OwnerUserId",
+        "ClosedDate",
+        "CommentCount",
+        "FavoriteCount",
+    )
+
+
+def answer_rows(facts: DataFrame) -> DataFrame:
+    """Answers from ``post_facts``: type-2 posts naming a parent, counts defaulted to 0."""
     zero = F.lit(0)
-    return posts.where((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull()).select(
+    return facts.where((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull()).select(
         "site_id",
         "line_no",
         F.col("Id").alias("AnswerId"),
@@ -34,13 +55,19 @@ def answers(posts: DataFrame) -> DataFrame:
         F.col("CreationDate").alias("AnswerCreationDate"),
         "Score",
         F.coalesce("ViewCount", zero).alias("ViewCount"),
-        word_count("Body").alias("BodyLength"),
+        "BodyLength",
         "OwnerUserId",
         F.coalesce("CommentCount", zero).alias("CommentCount"),
         F.coalesce("FavoriteCount", zero).alias("FavoriteCount"),
     )
 
 
+def answers(posts: DataFrame) -> DataFrame:
+    """Valid type-2 posts that name a parent, with counts defaulted to 0 and
+    the body reduced to its word count."""
+    return answer_rows(post_facts(posts))
+
+
 def open_questions(posts: DataFrame) -> DataFrame:
     """Valid questions (type 1) without a ClosedDate."""
     return posts.where((F.col("PostTypeId") == 1) & F.col("ClosedDate").isNull()).select(

@@ -94,28 +94,15 @@ class DumpTables:
     def links(self) -> DataFrame:
         return self.scan("postlink")
 
-    def post_rows_without_body(self) -> DataFrame:
+    def post_facts(self) -> DataFrame:
         """Answers and questions, body reduced to a word count; parsed once."""
-        def build():
-            posts = self._read("post")
-            kept = posts.where("PostTypeId IN (1, 2)")
-            return answer_ops.answers(kept).unionByName(
-                answer_ops.open_questions(kept).select(
-                    "site_id", "line_no", "QuestionId", "QuestionCreationDate"
-                ),
-                allowMissingColumns=True,
-            )
-        return self._keep("post_facts", build, persist=True)
+        return self._keep("post_facts", lambda: answer_ops.post_facts(self._read("post")), persist=True)
 
     def answers(self) -> DataFrame:
-        facts = self.post_rows_without_body()
-        return facts.where("AnswerId IS NOT NULL").select(*answer_ops.ANSWER_COLUMNS)
+        return answer_ops.answer_rows(self.post_facts())
 
     def open_questions(self) -> DataFrame:
-        facts = self.post_rows_without_body()
-        return facts.where("QuestionId IS NOT NULL").select(
-            "site_id", "line_no", "QuestionId", "QuestionCreationDate"
-        )
+        return answer_ops.open_questions(self.post_facts())
 
     def answers_with_question(self) -> DataFrame:
         return answer_ops.answers_with_question(self.answers(), self.open_questions())
