@@ -174,17 +174,19 @@ def parse_rows(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     unparsable = _first_sql(
         [(f"{quote('_has_' + f.attribute)} AND {quote(f.column)} IS NULL", f.attribute) for f in spec.parsed_fields]
     )
-    reason = (
-        "CASE WHEN _malformed THEN 'malformed' "
-        f"WHEN ({missing}) IS NOT NULL THEN 'missing' "
-        f"WHEN ({unparsable}) IS NOT NULL THEN 'unparsable' END"
+    checked = typed.selectExpr(
+        *LINE_COLUMNS,
+        *[quote(c) for c in spec.columns],
+        "_malformed",
+        f"{missing} AS _missing",
+        f"{unparsable} AS _unparsable",
     )
-    field = f"CASE WHEN NOT _malformed THEN coalesce({missing}, {unparsable}) END"
-    return typed.selectExpr(
+    return checked.selectExpr(
         *LINE_COLUMNS,
         *[quote(c) for c in spec.columns],
-        f"{reason} AS reason",
-        f"{field} AS field",
+        "CASE WHEN _malformed THEN 'malformed' WHEN _missing IS NOT NULL THEN 'missing' "
+        "WHEN _unparsable IS NOT NULL THEN 'unparsable' END AS reason",
+        "CASE WHEN NOT _malformed THEN coalesce(_missing, _unparsable) END AS field",
     )
 
 

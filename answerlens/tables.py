@@ -123,10 +123,12 @@ def typed_path(typed_dir: str, entity: str) -> str:
 
 
 def read_typed(spark: SparkSession, typed_dir: str, entity: str) -> DataFrame:
-    """A typed entity table written by the extraction job, columns in scan order."""
+    """Valid rows of a typed entity table written by the extraction job,
+    columns in scan order; the status partition prunes the quarantine."""
     spec = ENTITIES[entity]
     return (
-        spark.read.schema(dumps.typed_schema(spec))
+        spark.read.schema(dumps.typed_schema(spec) + ", status string")
         .parquet(typed_path(typed_dir, entity))
+        .where("status = 'valid'")
         .select("site_id", "line_no", *spec.columns)
     )
