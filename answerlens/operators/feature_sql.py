@@ -263,3 +263,25 @@ counts AS (
 SELECT c.site_id, c.entity, c.dump_at, c.lines, c.row_lines, coalesce(v.n, 0) AS valid_rows,
   c.row_lines - coalesce(v.n, 0) AS rejected_rows
 FROM counts c LEFT JOIN valid v USING (site_id, entity)"""
+
+BADGE_NAME_VARIANTS_SQL = rf"""{_WITH},
+folded AS (
+  SELECT site_id, Name,
+    trim(regexp_replace(regexp_replace(translate(lower(Name), 'àáâãäåèéêëìíîïòóôõöùúûüýÿçñ', 'aaaaaaeeeeiiiiooooouuuuyycn'),
+      '\p{{Cf}}', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS f
+  FROM badges
+  WHERE Name NOT IN ('Suffrage', 'Electorate', 'Civic Duty', 'Explainer', 'Refiner', 'Nice Question')
+),
+canon AS (
+  SELECT * FROM (VALUES ('suffrage', 'Suffrage'), ('electorate', 'Electorate'), ('civic duty', 'Civic Duty'),
+    ('explainer', 'Explainer'), ('refiner', 'Refiner'), ('nice question', 'Nice Question')) t(f, badge)
+)
+SELECT site_id, Name, badge, count(*) AS lines FROM folded JOIN canon USING (f) GROUP BY ALL"""
+
+COMMENT_COUNT_GAP_SQL = f"""{_WITH},
+per_answer AS (SELECT site_id, CommentPostId AS AnswerId, count(*) AS n FROM comments GROUP BY ALL)
+SELECT a.site_id, count(*) AS answers, CAST(sum(a.CommentCount) AS BIGINT) AS comment_count_total,
+  CAST(sum(coalesce(p.n, 0)) AS BIGINT) AS comment_lines,
+  count(*) FILTER (WHERE a.CommentCount <> coalesce(p.n, 0)) AS answers_with_gap
+FROM answers a LEFT JOIN per_answer p ON p.site_id = a.site_id AND p.AnswerId = a.AnswerId
+GROUP BY a.site_id"""

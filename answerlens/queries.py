@@ -368,3 +368,14 @@ def streaming_answer_features(spark: SparkSession, tables_dir: str, out_dir: str
     streams.stream_answer_features(spark, tables_dir, out_dir)
     streams.stream_answer_features(spark, tables_dir, out_dir)
     return streams.read_stream_features(spark, out_dir)
+
+
+# Data-quality reports on the label inputs.
+
+def badge_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.badge_name_variants(dumps.scan_badges(spark, tables_dir))
+
+
+def comment_count_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return analytics.comment_count_gap(t.answers(), t.comments)
