@@ -26,16 +26,6 @@ ANSWER_SIDE = (
     "FavoriteCount",
 )
 VOTE_COLUMNS = tuple(name for _, name in FEATURE_VOTE_TYPES)
-PROFILE_COLUMNS = (
-    "UserId",
-    "Reputation",
-    "UserCreationDate",
-    "Age",
-    "AboutMeLength",
-    "Views",
-    "UpVotes",
-    "DownVotes",
-) + BADGE_COLUMNS
 FEATURE_NAMES = tuple(c for c, _ in FEATURE_COLUMNS)
 
 

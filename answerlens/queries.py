@@ -224,10 +224,6 @@ def accepted_id_vs_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.accepted_id_vs_votes(t.posts, t.votes)
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
-
-
 # The acceptance model.
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

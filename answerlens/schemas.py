@@ -196,8 +196,6 @@ FEATURE_COLUMNS: tuple[tuple[str, str], ...] = (
     ("Nice_Question", "int"),
 )
 
-FEATURE_DDL = ", ".join(f"`{c}` {t}" for c, t in FEATURE_COLUMNS)
-
 # The ten model inputs, in vector order.
 MODEL_FEATURES: tuple[str, ...] = (
     "Score",

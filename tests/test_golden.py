@@ -1,6 +1,5 @@
 """The feature table of a small invented site, value by value."""
 
-import datetime as dt
 import os
 
 from dumpdata import CURRENT, GOLDEN_FEATURES, OLDER, GOLDEN_VOTES, golden_files, merge, write_tables
