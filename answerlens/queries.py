@@ -21,7 +21,7 @@ from answerlens.operators import features as feat
 from answerlens.operators import model
 from answerlens.plans import jobs
 from answerlens.sources import csv_export, dumps, listing
-from answerlens.storage import new_work_dir
+from answerlens.storage import new_work_dir, stable
 from answerlens.streaming import ingest as streams
 from answerlens.tables import DumpTables
 
@@ -227,10 +227,9 @@ def accepted_id_vs_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The acceptance model.
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared model rows, persisted: the fit iterates over them many times."""
-    from pyspark import StorageLevel
-
-    return model.prepared(model_input(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Prepared model rows with their lineage cut: the fit and the metrics read
+    them many times, and a lost executor must not recompute the feature joins."""
+    return stable(model.prepared(model_input(spark, tables_dir)))
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,3 +31,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "answerlens", f"{job}-{uuid.uuid4().hex}")
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """``df`` with its lineage cut, for plans that read a result many times.
+
+    With a shared checkpoint folder the rows are written there (reliable
+    checkpoint), so losing an executor never recomputes the upstream joins;
+    without one they are persisted in memory and on local disk, and lost
+    blocks are recomputed from the lineage.
+    """
+    if has_shared_dir(df.sparkSession):
+        if df.sparkSession.sparkContext.getCheckpointDir() is None:
+            df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
