@@ -23,5 +23,8 @@ def test_scan_parses_each_line_once_and_prunes(spark, sf0001):
 
 
 def test_top_answerers_limits_groups_before_shuffle(spark, sf0001):
-    plan = _plan(q.top_answerers(spark, sf0001))
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    df = q.top_answerers(spark, sf0001)
+    df.collect()
+    plan = _plan(df)
+    # A partial group limit runs before the per-site shuffle, a final one after it.
+    assert plan.count("WindowGroupLimit") >= 2
