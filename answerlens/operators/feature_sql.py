@@ -285,3 +285,16 @@ SELECT a.site_id, count(*) AS answers, CAST(sum(a.CommentCount) AS BIGINT) AS co
   count(*) FILTER (WHERE a.CommentCount <> coalesce(p.n, 0)) AS answers_with_gap
 FROM answers a LEFT JOIN per_answer p ON p.site_id = a.site_id AND p.AnswerId = a.AnswerId
 GROUP BY a.site_id"""
+
+TRAIN_TEST_SPLIT_SQL = f"""{_WITH}
+SELECT site_id, AnswerId,
+  ('0x' || substr(md5('42:' || site_id || ':' || CAST(AnswerId AS VARCHAR)), 1, 8))::BIGINT < 0.8 * 4294967296 AS is_train
+FROM answer_features"""
+
+FEATURE_VECTORS_SQL = f"""{_WITH}
+SELECT site_id, AnswerId, CAST(AcceptedByOriginator > 0 AS INTEGER) AS label,
+  [CAST(Score AS DOUBLE), CAST(BodyLength AS DOUBLE), CAST(CommentCount AS DOUBLE), CAST(TimeSinceCreation AS DOUBLE),
+   CAST(SumCommentScore AS DOUBLE), CAST(coalesce(UserCreationDate, 0) AS DOUBLE), CAST(coalesce(Age, 0) AS DOUBLE),
+   CAST(coalesce(AboutMeLength, 0) AS DOUBLE), CAST(coalesce(Explainer, 0) AS DOUBLE),
+   CAST(coalesce(Nice_Question, 0) AS DOUBLE)] AS features
+FROM answer_features"""
