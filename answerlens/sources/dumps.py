@@ -57,17 +57,19 @@ def latest_dump_per_site(rows: DataFrame) -> DataFrame:
 
 # Sites times entities; real listings hold a few hundred sites.
 MAX_INDEX_ROWS = 200_000
-INDEX_SCHEMA = "site_id string, entity string, dump_at timestamp"
+INDEX_SCHEMA = "site_id string, entity string, dump_us bigint"
 
 
 def current_dump_index(spark: SparkSession, tables_dir: str, entities=tuple(ENTITIES)) -> DataFrame:
-    """(site_id, entity, dump_at) of every site's current dump of each entity.
+    """(site_id, entity, dump_us) of every site's current dump of each entity.
 
     One aggregation over the narrow site_id and dump_at columns of all the
     tables. The result has one row per site and entity; when it stays within
     ``MAX_INDEX_ROWS`` it is fetched once and shipped to every task as a
     broadcast table, so line tables are filtered where they are read and are
     never shuffled for it. A larger index stays a distributed join input.
+    Dump times travel as epoch microseconds, so no time zone conversion can
+    touch them on the way.
     """
     parts = [
         read_dump_table(spark, tables_dir, e).select("site_id", "dump_at").withColumn("entity", F.lit(e))
@@ -77,7 +79,7 @@ def current_dump_index(spark: SparkSession, tables_dir: str, entities=tuple(ENTI
         reduce(DataFrame.unionByName, parts)
         .groupBy("site_id", "entity")
         .agg(F.max("dump_at").alias("dump_at"))
-        .select("site_id", "entity", "dump_at")
+        .select("site_id", "entity", F.unix_micros("dump_at").alias("dump_us"))
     )
     rows = index.limit(MAX_INDEX_ROWS + 1).collect()
     if len(rows) > MAX_INDEX_ROWS:
@@ -94,9 +96,10 @@ def current_lines(rows: DataFrame, entity: str | None = None, index: DataFrame |
     """
     if index is None:
         latest = bounded_broadcast(latest_dump_per_site(rows))
-    else:
-        latest = index.where(F.col("entity") == F.lit(entity)).select("site_id", "dump_at")
-    return rows.join(latest, ["site_id", "dump_at"], "left_semi")
+        return rows.join(latest, ["site_id", "dump_at"], "left_semi")
+    latest = index.where(F.col("entity") == F.lit(entity)).select("site_id", "dump_us")
+    keyed = rows.withColumn("dump_us", F.unix_micros("dump_at"))
+    return keyed.join(latest, ["site_id", "dump_us"], "left_semi").drop("dump_us")
 
 
 def spread(lines: DataFrame, source: DataFrame) -> DataFrame:
