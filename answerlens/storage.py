@@ -50,3 +50,26 @@ def stable(df: DataFrame) -> DataFrame:
             df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the filesystem Spark uses for it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def latest_version(spark: SparkSession, path: str, prefix: str) -> str | None:
+    """Folder of the newest ``<prefix>=N`` version under ``path``, if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    versions = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
+    ]
+    return os.path.join(path, f"{prefix}={max(versions)}") if versions else None
