@@ -1,0 +1 @@
+"""Column rules that type dump attribute text."""

@@ -1,0 +1 @@
+"""Joins, aggregations, the feature table, reports and the model."""

@@ -1,0 +1 @@
+"""Join helpers and the batch jobs that write tables."""

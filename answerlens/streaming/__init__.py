@@ -1,0 +1 @@
+"""Structured Streaming ingestion and incrementally maintained tables."""
