@@ -19,7 +19,8 @@ def test_scan_parses_each_line_once_and_prunes(spark, sf0001):
     assert optimized.count("from_xml") == 1
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert "StringStartsWith(line,  <row )" in df._jdf.queryExecution().executedPlan().toString() or "StartsWith" in plan
+    # The row-prefix test reaches the Parquet scan as a pushed filter.
+    assert "StringStartsWith(line,  <row )" in plan
 
 
 def test_top_answerers_limits_groups_before_shuffle(spark, sf0001):
