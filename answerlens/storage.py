@@ -8,6 +8,8 @@ Each run takes a fresh, uniquely named sub-folder and never touches others.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -15,13 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A session on one machine (``local`` master) may leave it unset and gets a
+    new temporary folder; on a cluster that is an error, since executors could
+    not read what others wrote there.
+    """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="answerlens-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise ValueError(
         "No shared folder configured: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) or pass an output folder explicitly"
@@ -52,6 +62,18 @@ def stable(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back.
+
+    For results that several later steps read: their rows are computed once,
+    lost executors never bring the work before them back, and compressed
+    columns take far less disk than a checkpoint of rows.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the filesystem Spark uses for it."""
     jvm = spark.sparkContext._jvm
