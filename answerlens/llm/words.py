@@ -16,18 +16,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each white-space separated word of ``text``, lower case, in order."""
+#: Bytes by kind: 0 white space, 1 letters, digits and all beyond ASCII, 2 marks.
+KIND = np.array([0 if b <= 32 else 1 if b >= 128 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
+
+
+def word_hashes(text: str, marks: bool = False) -> np.ndarray:
+    """A 64-bit hash of each white-space separated word of ``text``, lower case, in order.
+
+    With ``marks``, runs of punctuation and symbols are words of their own.
+    """
     data = np.frombuffer(text.lower().encode(), np.uint8)
-    word = data > 32
-    edge = np.flatnonzero(np.diff(word, prepend=False, append=False))
-    starts, ends = edge[::2], edge[1::2]
-    if not len(starts):
+    if not len(data):
         return np.empty(0, np.uint64)
-    heads = np.r_[0, starts]
-    place = np.arange(len(data)) - np.repeat(heads, np.diff(heads, append=len(data)))
-    letters = np.where(word, _BYTE[data] * _PLACE[place & 4095], np.uint64(0))
-    return mixed(np.add.reduceat(letters, starts) + (ends - starts).astype(np.uint64))
+    kind = KIND[data] if marks else (data > 32).view(np.uint8)
+    heads = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
+    sizes = np.diff(heads, append=len(data))
+    place = np.arange(len(data)) - np.repeat(heads, sizes)
+    hashed = np.add.reduceat(_BYTE[data] * _PLACE[place & 4095], heads)
+    return mixed(hashed + sizes.astype(np.uint64))[kind[heads] > 0]
 
 
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
