@@ -108,7 +108,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
         F.explode(F.expr(_found(text, _LABELLED))).alias("m"),
     ).withColumn("value", F.regexp_extract("m.value", _VALUE, 1))
     # A seed behind the label stands for the whole value, which may hold spaces.
-    seed = f"filter(concat({', '.join(KINDS)}), b -> b.start < m.end and b.end > m.end - length(value))[0].value"
+    seed = f"get(filter(concat({', '.join(KINDS)}), b -> b.start < m.end and b.end > m.end - length(value)), 0).value"
     labelled = labelled.select(
         "id", "content", F.expr("m.end - length(value)").alias("start"), F.expr("m.end").alias("end"),
         F.expr("lower(regexp_extract(m.value, '^([^:=#]*?) ?[:=#]', 1))").alias("label"),
