@@ -40,11 +40,11 @@ _SURE = 10.0
 def gram_buckets(text: str) -> np.ndarray:
     """The two buckets (rows) of each distinct word and word pair of the text.
 
-    Runs of symbols are words. Two more features tell, in tenths, how many
-    words repeat the one or two before them.
+    Runs of symbols are words. Two more features tell whether most
+    words repeat the one, or the second, before them.
     """
     words = word_hashes(text, marks=True)
-    again = [int(10 * (words[n:] == words[:-n]).mean()) if len(words) > 10 else 0 for n in (1, 2)]
+    again = [int(2 * (words[n:] == words[:-n]).mean()) if len(words) > 10 else 0 for n in (1, 2)]
     echoes = mixed(np.array([1 + again[0], 101 + again[1]], np.uint64)) if len(words) else words
     found = np.unique(np.concatenate((words, mixed(words[:-1] * np.uint64(31) + words[1:]), echoes)))
     mask = np.uint64(_TABLE - 1)
