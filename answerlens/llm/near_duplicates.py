@@ -4,13 +4,13 @@ Each text is sketched over its occurrence-labelled five-word shingles: every
 hash function keeps several smallest ones *in text order*, so two texts share
 a sketch value only if they share those shingles in the same order. Texts that
 share one are candidates and are verified by a banded alignment of their
-words, counting the shingles that lie in aligned stretches.
+shingles, which counts those that both hold in the same order.
 
-Identical texts are one text from the start. Within a group of candidates each
-text is compared with leaders, the members that most others resemble; what
-matches a leader leaves the group, the rest meets four times as many leaders in the
-next round, until nobody is left to compare. A family of copies thus takes a
-number of comparisons in proportion to its size, and nothing is capped.
+Identical texts are one text from the start. Members of a group of candidates
+are first told apart by small signatures that stay in the task; a text is
+passed on for verification with the most similar text of each family it could
+belong to. Pairs thus grow with the number of texts, not with the square of a
+family, however large, and no group is capped.
 
 Words are split at white space and compared in lower case. Null and empty
 texts are alike. Texts of under five words are one shingle: they only match
@@ -19,8 +19,8 @@ the same words. Repeated rows are copies of each other.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,20 +37,27 @@ SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares none of the 24 values once in 1,400 times.
 SKETCHES = 24
 KEPT = 6
+#: Bytes of a signature.
+RANGES = 128
 _SEEDS = np.random.default_rng(4).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64)
 
 
-def order_sketches(found: np.ndarray) -> np.ndarray:
-    """The sketch values of a text from its shingle hashes in text order."""
-    if not len(found):
-        return np.zeros(SKETCHES, np.int64)
+def occurrences(found: np.ndarray) -> np.ndarray:
+    """Shingle hashes changed by how often the same one came before, so that all differ."""
     order = np.argsort(found, kind="stable")
     ordered = found[order]
-    new = np.r_[True, ordered[1:] != ordered[:-1]]
     at = np.arange(len(found))
+    new = np.r_[True, ordered[1:] != ordered[:-1]][: len(found)]
     nth = np.empty(len(found), np.uint64)
     nth[order] = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
-    labelled = found + nth * np.uint64(0xA24BAED4963EE407)
+    return found + nth * np.uint64(0xA24BAED4963EE407)
+
+
+def order_sketches(found: np.ndarray) -> np.ndarray:
+    """The sketch values of a text from its shingle hashes in text order."""
+    if not len(found):
+        return np.zeros(SKETCHES, np.int64)
+    labelled = occurrences(found)
     keep = min(KEPT, len(found))
     values = np.empty(SKETCHES, np.uint64)
     for some in range(0, SKETCHES, 8):  # a very long text takes eight hashes at a time
@@ -64,61 +71,78 @@ def order_sketches(found: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def signature(found: np.ndarray) -> np.ndarray:
+    """One byte per range of hash values: that of the smallest shingle hash in it, 0 if there is none."""
+    out = np.zeros(RANGES, np.uint8)
+    hashes = np.sort(mixed(occurrences(found)))
+    ranges = (hashes >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]][: len(hashes)])
+    out[ranges[first]] = hashes[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc"], batch["text"], strict=True):
             words = word_hashes(text)
-            rows.append((doc, xxhash.xxh3_128_digest(words.tobytes()), len(words), order_sketches(shingles(words))))
-        yield pd.DataFrame(rows, columns=["doc", "same", "words", "keys"])
+            found = shingles(words)
+            rows.append((doc, xxhash.xxh3_128_digest(words.tobytes()), order_sketches(found), signature(found).tobytes()))
+        yield pd.DataFrame(rows, columns=["doc", "same", "keys", "signature"])
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY, size: int = SHINGLE) -> float:
-    """Shared share of shingles, counting those inside aligned stretches of words.
-
-    Zero if it must be below ``least``. The alignment has the fewest inserted,
-    deleted and replaced words; it follows diagonals outwards from the main
-    one, no further than texts of that similarity can drift apart.
+def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs within groups that come one after the other, the most shared texts first."""
+    group, size = None, 0
+    docs, families, signs = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RANGES), np.uint8)
+    for batch in batches:
+        pairs = []
+        for nth, key, doc, sign in zip(batch["nth"], batch["key"], batch["doc"], batch["signature"], strict=True):
+            if (nth, key) != group:
+                group, size = (nth, key), 0
+            own = np.frombuffer(sign, np.uint8)
+            unlike = (signs[:size] != own).sum(axis=1)
+            filled = ((signs[:size] > 0) | (own > 0)).sum(axis=1)
+            # Four standard deviations beyond what texts of the least similarity differ by.
+            near = np.flatnonzero(unlike <= (1 - SIMILARITY) * filled + 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * filled))
+            near = near[np.argsort(unlike[near] / np.maximum(filled[near], 1), kind="stable")]
+            joined, best = np.unique(families[near], return_index=True)
+            pairs += [(max(doc, other), min(doc, other)) for other in docs[near[best]].tolist()]
+            if size == len(docs):
+                more = max(64, size)
+                docs, families = (np.append(x, np.zeros(more, np.int64)) for x in (docs, families))
+                signs = np.concatenate((signs, np.zeros((more, RANGES), np.uint8)))
+            family = int(joined[0]) if len(joined) else size
+            if len(joined) > 1:
+                families[:size][np.isin(families[:size], joined)] = family
+            docs[size], families[size], signs[size] = doc, family, own
+            size += 1
+        yield pd.DataFrame(pairs, columns=["a", "b"])
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
+    """Shared share of two texts' occurrence-labelled shingles that align in the same order.
+
+    Only shingles in a band around the diagonal can align: texts of at least
+    ``least`` similarity drift no further apart.
     """
-    one, two = shingles(a, size), shingles(b, size)
-    total = len(one) + len(two)
-    common = len(np.intersect1d(one, two))
-    if not common or common + len(one) - len(np.unique(one)) < least / (1 + least) * total:
+    total = len(a) + len(b)
+    if not total:
+        return 1.0
+    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    near = np.abs(at_a - at_b) <= total * (1 - least) / (1 + least) + 1
+    if near.sum() < least / (1 + least) * total:
         return 0.0
-    if len(a) < size or len(b) < size:
-        return float(len(a) == len(b) and (a == b).all())
-    band = int(total * (1 - least) / (1 + least)) + 1
-
-    @lru_cache(maxsize=None)
-    def differing(k: int) -> np.ndarray:
-        low, high = max(0, -k), min(len(a), len(b) - k)
-        return np.r_[np.flatnonzero(a[low:high] != b[low + k : high + k]) + low, max(low, high)]
-
-    def slide(i: int, k: int) -> int:
-        stops = differing(k)
-        return int(stops[min(np.searchsorted(stops, i), len(stops) - 1)])
-
-    # reach[k]: how far into ``a`` the diagonal k gets with this many edits,
-    # and the aligned shingles on the way.
-    end, reach = len(b) - len(a), {0: (slide(0, 0), max(0, slide(0, 0) - size + 1))}
-    for _ in range(band):
-        if reach.get(end, (-1, 0))[0] >= len(a):
-            return reach[end][1] / (total - reach[end][1])
-        step = {}
-        for k in range(min(reach) - 1, max(reach) + 2):
-            if abs(k) > band:
-                continue
-            ways = [
-                (reach[j][0] + move, reach[j][1])
-                for j, move in ((k, 1), (k - 1, 0), (k + 1, 1))
-                if j in reach and reach[j][0] + move <= len(a) and reach[j][0] + move + k <= len(b)
-            ]
-            if ways:
-                i, shared = max(ways)
-                to = max(i, slide(i, k))
-                step[k] = (to, shared + max(0, to - i - size + 1))
-        reach = step or reach
-    return 0.0
+    places = at_b[near][np.argsort(at_a[near])]
+    aligned = len(places)
+    if (np.diff(places) < 0).any():
+        # The longest rising row of places: ends[n] is the smallest end of one of n + 1.
+        ends: list[int] = []
+        for place in places.tolist():
+            at = bisect_left(ends, place)
+            ends[at : at + 1] = [place]
+        aligned = len(ends)
+    return aligned / (total - aligned)
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,47 +151,34 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for a, b, text_a, text_b in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"], strict=True):
             if b != leader:
-                leader, known = b, word_hashes(text_b)
-            rows.append((a, b, aligned_similarity(word_hashes(text_a), known)))
+                leader, known = b, occurrences(shingles(word_hashes(text_b)))
+            rows.append((a, b, aligned_similarity(occurrences(shingles(word_hashes(text_a))), known)))
         yield pd.DataFrame(rows, columns=["a", "b", "similarity"])
 
 
 def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Verified links ``a, b, similarity`` between different texts that join all near-duplicate families."""
-    keyed = sketches.select("doc", "words", F.posexplode("keys").alias("nth", "key"))
+    keyed = sketches.select("doc", F.posexplode("keys").alias("nth", "key"))
     shared = keyed.groupBy("nth", "key").agg(F.count("*").alias("n")).where("n > 1")
-    groups = keyed.join(shared, ["nth", "key"])
-    weights = groups.groupBy("doc").agg(F.sum("n").alias("weight"))
-    groups = saved(groups.drop("n").join(weights, "doc"), "duplicate-groups")
-    texts = saved(texts.join(weights.select("doc"), "doc"), "duplicate-texts")
-    links, leaders = None, 1
-    while not groups.isEmpty():
-        groups = groups.withColumn("share", F.pmod(F.xxhash64("doc", "nth"), F.lit(leaders)))
-        chosen = groups.groupBy("nth", "key", "share").agg(
-            F.max(F.struct("weight", (-F.col("doc")).alias("less"), "words")).alias("top")
-        )
-        chosen = chosen.select("nth", "key", (-F.col("top.less")).alias("leader"), F.col("top.words").alias("long"))
-        near = F.least("words", "long") >= (F.greatest("words", "long") - SHINGLE) * SIMILARITY
-        met = groups.join(chosen, ["nth", "key"]).where("doc != leader").where(near)
-        pairs = met.select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct()
-        checked = (
-            pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
-            .sortWithinPartitions("b")
-            .mapInPandas(_verify, "a bigint, b bigint, similarity double")
-        )
-        found = saved(checked.where(F.col("similarity") >= SIMILARITY), "duplicate-links")
-        links = found if links is None else links.unionByName(found)
-        done = (
-            met.select("nth", "key", "doc", F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b"))
-            .join(found, ["a", "b"])
-            .select("nth", "key", "doc")
-            .unionByName(chosen.select("nth", "key", F.col("leader").alias("doc")))
-        )
-        left = groups.join(done, ["nth", "key", "doc"], "left_anti").drop("share")
-        several = left.groupBy("nth", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        groups, leaders = saved(left.join(several, ["nth", "key"]), "duplicate-groups"), leaders * 4
-    return links if links is not None else texts.selectExpr("doc a", "doc b", "1d similarity").limit(0)
+    groups = saved(keyed.join(shared, ["nth", "key"]), "duplicate-groups")
+    weights = groups.groupBy("doc").agg(F.sum("n").alias("weight")).join(sketches.select("doc", "signature"), "doc")
+    pairs = (
+        groups.join(weights, "doc")
+        .repartition("nth", "key")
+        .sortWithinPartitions("nth", "key", F.desc("weight"), "doc")
+        .select("nth", "key", "doc", "signature")
+        .mapInPandas(_likely_pairs, "a bigint, b bigint")
+    )
+    pairs = saved(pairs.distinct(), "duplicate-pairs")
+    asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    texts = saved(texts.join(asked, "doc"), "duplicate-texts")
+    return (
+        pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
+        .sortWithinPartitions("b")
+        .mapInPandas(_verify, "a bigint, b bigint, similarity double")
+        .where(F.col("similarity") >= SIMILARITY)
+    )
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,8 +186,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     docs = documents.select(
         F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, words bigint, keys array<bigint>"), "sketches")
-    same = sketches.groupBy("same").agg(F.min(F.struct("doc", "words", "keys")).alias("first"))
+    sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, keys array<bigint>, signature binary"), "sketches")
+    same = sketches.groupBy("same").agg(F.min(F.struct("doc", "keys", "signature")).alias("first"))
     firsts = saved(same.select("first.*"), "different-texts")
     links = near_duplicate_links(docs, firsts)
     classes = connected_components(links)

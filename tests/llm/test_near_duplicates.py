@@ -1,11 +1,9 @@
 import random
 from collections import defaultdict
 
-import numpy as np
-
 from answerlens.llm import near_duplicates as nd
 from answerlens.llm.components import connected_components
-from answerlens.llm.words import word_hashes
+from answerlens.llm.words import shingles, word_hashes
 
 
 def plain_classes(rows):
@@ -59,11 +57,15 @@ def test_equals_comparing_all_pairs(documents):
 
 
 def test_alignment_needs_the_same_order():
-    words = word_hashes(" ".join(map(str, range(400))))
-    assert nd.aligned_similarity(words, words) == 1
-    assert nd.aligned_similarity(words, np.delete(words, 200)) > 0.95
-    assert nd.aligned_similarity(words, np.r_[words[200:], words[:200]]) < 0.8
-    assert nd.aligned_similarity(words, words[:250]) == 0
+    def similarity(a, b):
+        return nd.aligned_similarity(*(nd.occurrences(shingles(word_hashes(" ".join(map(str, x))))) for x in (a, b)))
+
+    words = list(range(400))
+    assert similarity(words, words) == similarity([], []) == 1
+    assert similarity(words, words[:200] + words[201:]) > 0.95
+    assert similarity(words, words[200:] + words[:200]) < 0.8
+    assert similarity(words, words[:250]) == similarity(words, []) == 0
+    assert 0.9 < similarity(words, words[:100] + words[110:120] + words[100:110] + words[120:]) < 1
 
 
 def test_empty_table(documents):
