@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from answerlens.llm import anchors, suffixes
 from answerlens.storage import saved
 
-#: An anchor with more different surroundings is counted by hashed windows.
-GROUP_RUNS = 2000
+#: An anchor with more different surroundings, which might not fit one block of
+#: suffixes (each takes up to 368 bytes of 2 MB), is counted by hashed windows.
+GROUP_RUNS = 5000
 
 
 def _find_runs(length: int):
