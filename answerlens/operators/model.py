@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,8 @@ def fit_acceptance_model(rows: DataFrame, max_iter: int = 500, tol: float = 1e-1
         tol=tol,
     )
     model = Pipeline(stages=[_assembler(), _scaler(), lr]).fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        raise ModelFitError(f"the fit did not converge within {max_iter} iterations")
     _check_separation(model, train)
     return model
 
@@ -151,6 +154,21 @@ def _check_separation(model: PipelineModel, train: DataFrame) -> None:
     ).first()
     if row["pos_min"] is not None and row["neg_max"] is not None and row["pos_min"] > row["neg_max"]:
         raise ModelFitError("training rows are perfectly separated; no maximum-likelihood estimate exists")
+    # Some inputs may separate part of the rows (say, be nonzero for accepted
+    # answers only). Then the rows that tell about a direction are all certain:
+    # their mean p * (1 - p) along it vanishes. Constant inputs tell nothing.
+    p = vector_to_array("probability")[1]
+    x = [F.lit(1.0), *(vector_to_array("scaled")[i] for i in range(len(MODEL_FEATURES)))]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    sums = scored.agg(*(F.sum(x[i] * x[j] * w) for w in (F.lit(1.0), p * (1 - p)) for i, j in pairs)).first()
+    spread, information = np.zeros((len(x), len(x))), np.zeros((len(x), len(x)))
+    for n, (i, j) in enumerate(pairs):
+        spread[i, j] = spread[j, i] = sums[n]
+        information[i, j] = information[j, i] = sums[len(pairs) + n]
+    sizes, directions = np.linalg.eigh(spread)
+    told = directions[:, sizes > 1e-9 * sizes.max()] / np.sqrt(sizes[sizes > 1e-9 * sizes.max()])
+    if np.linalg.eigvalsh(told.T @ information @ told).min() < 1e-6:
+        raise ModelFitError("an input separates part of the training rows; no maximum-likelihood estimate exists")
 
 
 def model_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -185,7 +203,9 @@ def feature_correlation(scaled: DataFrame) -> DataFrame:
         *[F.col("scaled")[i].alias(f"x{i}") for i in range(len(MODEL_FEATURES))]
     )
     k = len(MODEL_FEATURES)
-    aggs = [F.stddev_samp(f"x{i}").alias(f"sd{i}") for i in range(k)]
+    # Merging partial deviations can leave a constant input a tiny one.
+    varies = [F.min(f"x{i}") < F.max(f"x{i}") for i in range(k)]
+    aggs = [F.when(varies[i], F.stddev_samp(f"x{i}")).alias(f"sd{i}") for i in range(k)]
     aggs += [F.covar_samp(f"x{i}", f"x{j}").alias(f"cov{i}_{j}") for i in range(k) for j in range(i + 1, k)]
     wide = test.agg(*aggs)
     entries = []
@@ -210,24 +230,39 @@ def label_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def _auc(scored: DataFrame, bins: int) -> float | None:
+def _auc(scored: DataFrame) -> float | None:
     counts = label_counts(scored).first()
     if not counts["positives"] or not counts["negatives"]:
         return None
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=bins
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
     )
     value = evaluator.evaluate(scored.select(F.col("probability"), F.col("label").cast("double")))
     return None if value is None or math.isnan(value) else float(value)
 
 
+def _binned_auc(scored: DataFrame, bins: int) -> float | None:
+    """AUC over at most ``bins`` groups of scores of about equal size; no sort of all scores."""
+    cuts = scored.approxQuantile("probability", [i / bins for i in range(1, bins)], 0.1 / bins)
+    splits = [-math.inf, *(sorted(set(cuts)) or [0.5]), math.inf]
+    binned = Bucketizer(splits=splits, inputCol="probability", outputCol="bin").transform(scored)
+    rows = binned.groupBy("bin").agg(
+        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+    )
+    below = wins = positives = 0
+    for r in sorted(rows.collect(), key=lambda r: r["bin"]):
+        wins += r["positives"] * (below + r["negatives"] / 2)
+        below, positives = below + r["negatives"], positives + r["positives"]
+    return wins / (positives * below) if positives and below else None
+
+
 def roc_auc(scored: DataFrame, bins: int = 0) -> DataFrame:
     """Area under the ROC curve, ties counting one half; ``bins=0`` is exact.
 
     MLlib sorts the distinct scores with a range partitioner and accumulates
     counts across partitions, so no single task sees all scores.
     """
-    auc = _auc(scored, bins)
+    auc = _binned_auc(scored, bins) if bins else _auc(scored)
     return label_counts(scored).select(F.lit(auc).cast("double").alias("auc"), "positives", "negatives")
 
 

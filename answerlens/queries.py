@@ -20,7 +20,7 @@ from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
 from answerlens.operators import model
 from answerlens.plans import jobs
-from answerlens.sources import csv_export, dumps, listing
+from answerlens.sources import archives, csv_export, dumps, listing
 from answerlens.storage import new_work_dir, stable
 from answerlens.streaming import ingest as streams
 from answerlens.tables import DumpTables
@@ -374,3 +374,13 @@ def badge_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_count_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return analytics.comment_count_gap(t.answers(), t.comments)
+
+
+def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every member file of the downloaded archives."""
+    return archives.expand_archives(spark.read.parquet(os.path.join(tables_dir, "archive_files.parquet")))
+
+
+def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloaded archives that broke off or are damaged, to fetch again."""
+    return archives.unreadable_archives(spark.read.parquet(os.path.join(tables_dir, "archive_files.parquet")))

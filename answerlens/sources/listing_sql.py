@@ -5,8 +5,8 @@ from __future__ import annotations
 CATALOG_CTE = r"""catalog AS (
   SELECT CAST(line_no AS INTEGER) AS line_no, archive,
     split_part(archive, '.', 1) AS site,
-    CASE WHEN regexp_matches(archive, '^(.*?.com)-(.*).7z$')
-         THEN regexp_extract(archive, '^(.*?.com)-(.*).7z$', 1)
+    CASE WHEN regexp_matches(archive, '^(.*?\.com)-(.*).7z$')
+         THEN regexp_extract(archive, '^(.*?\.com)-(.*).7z$', 1)
          ELSE archive[1:length(archive) - 3] END AS site_id,
     contains(archive, 'meta') AS is_meta
   FROM (SELECT line_no, regexp_extract(line, '^(.*?.(com|net|com-.*?).7z)', 1) AS archive FROM archive_listing)
@@ -20,8 +20,8 @@ keys AS (
   SELECT c.line_no, c.archive, c.site_id, f.file,
     CASE WHEN c.is_meta THEN c.site || '_meta_' || f.file ELSE c.site || '_' || f.file END AS key
   FROM catalog c JOIN files f
-    ON NOT regexp_matches(c.archive, '^(.*?.com)-(.*).7z$')
-    OR regexp_extract(c.archive, '^(.*?.com)-(.*).7z$', 2) || '.xml' = f.file
+    ON NOT regexp_matches(c.archive, '^(.*?\.com)-(.*).7z$')
+    OR regexp_extract(c.archive, '^(.*?\.com)-(.*).7z$', 2) || '.xml' = f.file
 )"""
 
 ARCHIVE_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"

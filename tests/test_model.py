@@ -79,6 +79,20 @@ def test_correlation_with_constant_is_null(spark):
     assert corr[("Score", "CommentCount")] == pytest.approx(corr[("CommentCount", "Score")])
 
 
+def test_correlation_with_constant_is_null_over_uneven_partitions(spark):
+    rows = _rows_with_constant(spark, 1100).withColumn("BodyLength", F.lit(0.1))
+    scaled = model.scaled_features(rows.repartitionByRange(4, F.col("AnswerId") * F.col("AnswerId")))
+    corr = {(r["feature_a"], r["feature_b"]): r["corr"] for r in model.feature_correlation(scaled).collect()}
+    assert corr[("Score", "BodyLength")] is None
+
+
+def test_binned_auc_is_close_to_the_exact_one(spark):
+    r = np.random.default_rng(0)
+    pairs = [(float(p), int(r.random() < p)) for p in r.random(1999) ** 3]
+    exact, binned = (model.roc_auc(_scored(spark, pairs), bins=b).first() for b in (0, 50))
+    assert binned["auc"] == pytest.approx(exact["auc"], abs=0.01) and binned["auc"] != exact["auc"]
+
+
 def _newton_fit(x, y, iters=50):
     xb = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(xb.shape[1])
@@ -109,6 +123,19 @@ def test_single_class_training_set_fails(spark):
         model.fit_acceptance_model(rows)
 
 
+def test_input_that_separates_some_rows_fails(spark):
+    rows = _rows_with_constant(spark, 400).withColumn("label", F.when(F.rand(3) < 0.5, 1).otherwise(0))
+    name = MODEL_FEATURES[2]
+    rows = rows.withColumn(name, F.when((F.col("label") == 1) & (F.col("AnswerId") % 3 == 0), 1.0).otherwise(0.0)).checkpoint()
+    with pytest.raises(model.ModelFitError):
+        model.fit_acceptance_model(rows)
+
+
+def test_reaching_the_iteration_limit_fails(spark, sf0001):
+    with pytest.raises(model.ModelFitError, match="converge"):
+        model.fit_acceptance_model(model.prepared(q.model_input(spark, sf0001)), max_iter=2)
+
+
 def test_model_report_sections(spark, sf0001, scratch_dir):
     report = q.model_report(spark, sf0001, out_dir=scratch_dir + "/report")
     sections = {}
