@@ -164,10 +164,11 @@ def largest_site(features: DataFrame) -> str | None:
 
 
 def site_answer_features(spark: SparkSession, tables_dir: str, site: str | None = None) -> DataFrame:
-    features = answer_features(spark, tables_dir)
+    """The feature rows of one site, by default the largest; other sites' lines are not parsed for it."""
     if site is None:
-        site = largest_site(features) or ""
-    return feat.site_answer_features(features, site)
+        site = largest_site(answer_features(spark, tables_dir)) or ""
+    only = spark.createDataFrame([(site,)], "site_id string")
+    return feat.site_answer_features(DumpTables(spark, tables_dir, sites=only).answer_features(), site)
 
 
 def restrict_to_answerers(spark: SparkSession, tables_dir: str) -> DataFrame:

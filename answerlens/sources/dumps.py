@@ -148,6 +148,18 @@ def _first_sql(cases: list[tuple[str, str]]) -> str:
     return f"CASE {whens} END"
 
 
+def exact_names_sql(line: str, spec: EntitySpec) -> str:
+    """``line`` with its attributes renamed that match one of ``spec`` only in another letter case.
+
+    A session matches names in any case by default, but ``id`` is not ``Id``.
+    The pattern steps over quoted values and doubles the first letter of such a name.
+    """
+    names = "|".join(f.attribute for f in spec.fields)
+    quoted = """("[^"]*"|'[^']*')"""
+    other_case = rf"(?<=\s)(?!(?:{names})\s*=)(?=(?i:{names})\s*=)(\w)"
+    return f"regexp_replace({line}, {sql_string(f'{quoted}|{other_case}')}, '$1$2$2')"
+
+
 def parse_rows(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     """Parse row lines of one entity.
 
@@ -163,7 +175,7 @@ def parse_rows(lines: DataFrame, spec: EntitySpec) -> DataFrame:
     """
     options = ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in XML_OPTIONS.items())
     ddl = ", ".join(f"{quote(f.name)} STRING" for f in xml_schema(spec).fields)
-    parse = f"inline(array(from_xml(line, {sql_string(ddl)}, map({options}))))"
+    parse = f"inline(array(from_xml({exact_names_sql('line', spec)}, {sql_string(ddl)}, map({options}))))"
     # inline(array(...)) evaluates from_xml once per line even after the
     # optimizer pushes filters on its fields down.
     parsed = lines.selectExpr(*LINE_COLUMNS, parse)
@@ -305,30 +317,24 @@ def rejected_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and entity: current lines, row lines, valid and rejected rows.
 
-    One aggregation per table. The XML parse only runs on row lines; header
-    and mis-indented lines are counted without being parsed.
+    One scan and one aggregation per table. Lines that are no rows are
+    emptied before the parse, which then has nothing to do for them.
     """
     parts = []
     index = current_dump_index(spark, tables_dir)
     for entity, spec in ENTITIES.items():
         raw = read_dump_table(spark, tables_dir, entity)
         lines = spread(current_lines(raw, entity, index), raw)
-        is_row = is_row_line(F.col("line"))
-        # Parse row lines only; other lines keep a NULL struct and are not rows.
-        parsed = parse_rows(lines.where(is_row), spec).select(
-            "site_id", "dump_at", F.lit(True).alias("is_row"), F.col("reason").isNull().alias("valid")
-        )
-        others = lines.where(~is_row).select(
-            "site_id", "dump_at", F.lit(False).alias("is_row"), F.lit(False).alias("valid")
-        )
+        rows = lines.withColumn("line", F.when(is_row_line(F.col("line")), F.col("line")))
+        is_row = F.col("line").isNotNull()
         parts.append(
-            parsed.unionByName(others)
+            parse_rows(rows, spec)
             .groupBy("site_id")
             .agg(
                 F.max("dump_at").alias("dump_at"),
                 F.count(F.lit(1)).alias("lines"),
-                F.count_if("is_row").alias("row_lines"),
-                F.count_if("valid").alias("valid_rows"),
+                F.count_if(is_row).alias("row_lines"),
+                F.count_if(is_row & F.col("reason").isNull()).alias("valid_rows"),
             )
             .withColumn("entity", F.lit(entity))
         )
