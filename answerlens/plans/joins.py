@@ -22,3 +22,14 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows."""
     rows = small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small
+
+
+def fetched_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Like ``bounded_broadcast``, but a small side is computed only once.
+
+    Its rows are fetched up to the bound and travel with the plan, so later
+    changes to what it was read from cannot alter it. Not for time columns,
+    which the way through Python could shift between time zones.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema)) if len(rows) <= max_rows else small

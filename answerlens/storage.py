@@ -82,16 +82,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_version(spark: SparkSession, path: str, prefix: str) -> str | None:
-    """Folder of the newest ``<prefix>=N`` version under ``path``, if any."""
+def latest_version(
+    spark: SparkSession, path: str, prefix: str, below: int | None = None, finished: bool = False
+) -> str | None:
+    """Folder of the newest ``<prefix>=N`` version under ``path``, if any.
+
+    ``below`` leaves out that version and later ones; ``finished`` leaves out
+    versions that are still being written or broke off.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    versions = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(hpath)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix + "=")
-    ]
-    return os.path.join(path, f"{prefix}={max(versions)}") if versions else None
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    numbers = sorted((version_number(n) for n in names if n.startswith(prefix + "=")), reverse=True)
+    for number in numbers:
+        folder = os.path.join(path, f"{prefix}={number}")
+        if (below is None or number < below) and (not finished or path_exists(spark, os.path.join(folder, "_SUCCESS"))):
+            return folder
+    return None
+
+
+def version_number(folder: str | None) -> int:
+    """N of a version folder ``<prefix>=N``; 0 without one."""
+    return int(folder.rsplit("=", 1)[1]) if folder else 0

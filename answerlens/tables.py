@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from answerlens.operators import answers as answer_ops
 from answerlens.operators.features import answer_side, attach_profiles, user_profiles
 from answerlens.schemas import ENTITIES
+from answerlens.site_tables import read_sites
 from answerlens.sources import dumps
 
 class DumpTables:
@@ -127,8 +128,7 @@ def read_typed(spark: SparkSession, typed_dir: str, entity: str) -> DataFrame:
     columns in scan order; the status partition prunes the quarantine."""
     spec = ENTITIES[entity]
     return (
-        spark.read.schema(dumps.typed_schema(spec) + ", status string")
-        .parquet(typed_path(typed_dir, entity))
+        read_sites(spark, typed_path(typed_dir, entity), dumps.typed_schema(spec) + ", status string")
         .where("status = 'valid'")
         .select("site_id", "line_no", *spec.columns)
     )

@@ -3,10 +3,12 @@
 import os
 
 from dumpdata import CURRENT, GOLDEN_FEATURES, OLDER, GOLDEN_VOTES, golden_files, merge, write_tables
+from pyspark.sql import functions as F
 
 from answerlens import queries as q
 from answerlens.operators import features as feat
 from answerlens.plans import jobs
+from answerlens.sources import csv_export
 from answerlens.tables import DumpTables
 
 
@@ -115,5 +117,18 @@ def test_extraction_job_rerun_is_idempotent(spark, scratch_dir, sf0001):
     assert first == second == _rows(q.answer_features(spark, sf0001))
     quarantine = jobs.read_quarantine(spark, out)
     assert quarantine.count() == q.rejected_dump_rows(spark, sf0001).count()
-    csv = spark.read.option("header", True).csv(os.path.join(out, "features_csv"))
-    assert "Civic Duty" in csv.columns and csv.count() == len(first)
+    exports = os.path.join(out, "features_csv")
+    assert sorted(os.listdir(exports)) == ["run=1", "run=2"]
+    assert _rows(csv_export.read_features_csv(spark, os.path.join(exports, "run=2"))) == first
+
+
+def test_attribute_names_match_in_their_exact_case(spark, scratch_dir):
+    rest = 'PostTypeId="1" CreationDate="2018-01-01T00:00:00.000" Score="3" OwnerUserId="2"'
+    lines = [
+        f'  <row id="3" {rest} />',
+        f"  <row Id=\"4\" id=\"9\" {rest} viewcount=\"77\" Body='says \" id=' />",
+        f'  <row Id="5" {rest} Body="a viewcount= b" ViewCount="6" />',
+    ]
+    tables = write_tables(spark, os.path.join(scratch_dir, "t"), {"post": [("s.com", CURRENT, lines)]})
+    assert _rows(q.scan_posts(spark, tables).select("Id", F.coalesce("ViewCount", F.lit(0)))) == [(4, 0), (5, 6)]
+    assert [(r["reason"], r["field"]) for r in q.rejected_dump_rows(spark, tables).collect()] == [("missing", "Id")]
