@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerlens.llm.words import KIND, mixed, word_hashes
+from answerlens.llm.words import KIND, mixed, run_starts, word_hashes
 
 WINDOW = 13
 PLAIN_WORDS = 8
@@ -51,7 +51,7 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     if not len(hashes):
         return hashes, hashes
     kind = KIND[data]
-    heads = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
+    heads = np.flatnonzero(run_starts(kind))
     kind = kind[heads]
     breaks = np.cumsum(np.logical_or.reduceat(_BREAKS[data], heads))
     word = np.flatnonzero(kind == 1)
@@ -61,13 +61,18 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     second = data[np.minimum(heads[word] + 1, len(data) - 1)]
     number = (first >= 48) & (first <= 57)
     capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second <= 0x9E))
-    opening = np.r_[True, breaks[word[1:]] != breaks[word[:-1]]]
-    unit = np.r_[False, number[:-1]] & np.isin(hashes, _UNITS)
-    symbols = np.select([number, unit, capital & ~opening], [_NUMBER, _UNIT, _NAME], hashes)
+    opening = run_starts(breaks[word])
+    measured = np.flatnonzero(number[:-1]) + 1
+    symbols = hashes.copy()
+    symbols[capital & ~opening] = _NAME
+    symbols[measured[np.isin(hashes[measured], _UNITS)]] = _UNIT
+    symbols[number] = _NUMBER
     slot = symbols <= _UNIT
-    starts = np.flatnonzero(np.r_[True, (symbols[1:] != symbols[:-1]) | ~slot[1:]])
-    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))
-    values = np.where(slot, mixed(hashes + place.astype(np.uint64)), np.uint64(0))
+    starts = np.flatnonzero(run_starts(symbols) | ~slot)
+    slots = np.flatnonzero(slot)
+    place = slots - starts[np.searchsorted(starts, slots, side="right") - 1]
+    values = np.zeros(len(symbols), np.uint64)
+    values[slots] = mixed(hashes[slots] + place.astype(np.uint64))
     return symbols[starts], np.add.reduceat(values, starts)
 
 

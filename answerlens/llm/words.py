@@ -16,6 +16,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first one does."""
+    out = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=out[1:])
+    return out
+
+
 #: Bytes by kind: 0 white space, 1 letters, digits and all beyond ASCII, 2 marks.
 KIND = np.array([0 if b <= 32 else 1 if b >= 128 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 
@@ -29,7 +36,7 @@ def word_hashes(text: str, marks: bool = False) -> np.ndarray:
     if not len(data):
         return np.empty(0, np.uint64)
     kind = KIND[data] if marks else (data > 32).view(np.uint8)
-    heads = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
+    heads = np.flatnonzero(run_starts(kind))
     sizes = np.diff(heads, append=len(data))
     place = np.arange(len(data)) - np.repeat(heads, sizes)
     hashed = np.add.reduceat(_BYTE[data] * _PLACE[place & 4095], heads)
