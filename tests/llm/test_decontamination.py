@@ -17,11 +17,20 @@ def test_same_question_with_other_values_is_found(spark, documents):
     reworded = QUESTION.replace("old", "new").replace("next", "last").replace("before", "after")
     rows = [QUESTION, f"Intro here. {other}. And more text", mixed_up, reworded, SHORT.upper(), f"so, {SHORT}?", None, "", "40 40 40"]
     got = leaks(spark, documents, list(enumerate(rows)))
-    assert got == [[7], [7], [], [], [], [8], [], [], []]
+    # The third text has another first number, but keeps 16 words in a row as they are.
+    assert got == [[7], [7], [7], [], [8], [8], [], [], []]
     assert not d.consistent(*map(d.np.array, ([1, 2, 1], [5, 6, 7])))
     assert d.consistent(*map(d.np.array, ([1, 2, 1], [5, 6, 5])))
 
 
+def test_letter_case_hides_no_copy(spark, documents):
+    named = "then Anna Berg and Carl Dahl meet Eva Falk near Gävle where Hans Ivar sells warm bread to Jon Krok"
+    items = spark.createDataFrame([(1, named), (2, QUESTION.upper())], "item_id bigint, text string")
+    rows = [named.upper(), f"so {named.lower()} again", QUESTION, QUESTION.lower(), named.replace("meet", "see").replace("sells", "eats").upper()]
+    got = sorted(d.leaked_items(documents(list(enumerate(rows))), items).collect(), key=lambda r: r.doc_id)
+    assert [r.leaked_items for r in got] == [[1], [1], [2], [2], []]
+
+
 def test_several_passes_find_the_same(spark, documents, monkeypatch):
     rows = [(1, QUESTION + ". " + SHORT), (2, "nothing of the kind")]
     once = leaks(spark, documents, rows)
