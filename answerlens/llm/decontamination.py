@@ -3,9 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 marks are dropped and words compared in lower case. Documents and benchmark
 meet on hashes of template windows. Where the words of a window match, the
-values behind its placeholders are compared: equal values of the question must
-be equal in the document too, and different ones different, so the same
-question with new parameters is caught and a mere likeness is not.
+values behind its placeholders are compared. One window with the same values is
+a leak, whatever was changed around it. With other values, equal ones of the
+question must be equal in the document too, so the same question with new
+parameters is caught and a mere likeness is not; different ones may become equal.
 
 A name is a capitalised word that does not start a sentence or line; adjacent
 numbers, and adjacent names, are one. A window needs a minimum of plain words.
@@ -32,7 +33,7 @@ from answerlens.llm.words import KIND, mixed, run_starts, word_hashes
 
 WINDOW = 13
 PLAIN_WORDS = 8
-#: Benchmark windows held by a task at once; a larger benchmark takes several passes.
+#: Benchmark windows held by a task at once, about; a larger benchmark takes several passes over whole items.
 PASS_WINDOWS = 1_000_000
 #: Units of measure and currency that may follow a number.
 UNITS = (
@@ -100,8 +101,8 @@ def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
 
 
 def consistent(asked: np.ndarray, found: np.ndarray) -> bool:
-    """Whether values correspond one to one."""
-    return len(set(zip(asked.tolist(), found.tolist(), strict=True))) == len(set(asked.tolist())) == len(set(found.tolist()))
+    """Whether each value asked for always has the same value found in its place."""
+    return len(set(zip(asked.tolist(), found.tolist(), strict=True))) == len(set(asked.tolist()))
 
 
 def _benchmark_windows(batches):
@@ -137,8 +138,12 @@ def _finder(shared: Broadcast) -> Callable[[Column], Column]:
                         if exact:
                             leaked.add(item)
                             continue
-                        met[item, at - place].append((np.frombuffer(slots, np.uint64), values[at : at + size]))
-            # Windows that lie alike in item and document must agree together.
+                        asked, own = np.frombuffer(slots, np.uint64), values[at : at + size]
+                        if (asked == own).all():
+                            leaked.add(item)
+                        else:
+                            met[item, at - place].append((asked, own))
+            # Windows with other values that lie alike in item and document must agree together.
             leaked |= {item for (item, _), pairs in met.items() if consistent(*map(np.concatenate, zip(*pairs, strict=True)))}
             out.append(sorted(leaked))
         return pd.Series(out)
@@ -157,7 +162,7 @@ def leaked_items(
     out = documents.withColumn("leaked_items", F.array().cast("array<bigint>"))
     for turn in range(passes):
         index: dict[tuple[bool, int], dict[int, list[tuple[int, int, bytes]]]] = defaultdict(lambda: defaultdict(list))
-        for r in windows.where(F.pmod("window", F.lit(passes)) == turn).toLocalIterator():
+        for r in windows.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == turn).toLocalIterator():
             index[r["exact"], r["size"]][r["window"]].append((r["item"], r["at"], bytes(r["slots"])))
         shared = spark.sparkContext.broadcast({kind: dict(found) for kind, found in index.items()})
         found = _finder(shared)(F.coalesce(F.col(text_col), F.lit("")))

@@ -31,11 +31,21 @@ def test_letter_case_hides_no_copy(spark, documents):
     assert [r.leaked_items for r in got] == [[1], [1], [2], [2], []]
 
 
+def test_changed_values_hide_no_copied_window(spark, documents):
+    # Long numbers leave too few other words in a row for any 13 words to match as they stand.
+    item = "the old pump moves 1 2 3 4 5 6 litres into tank 7 8 9 1 2 3 while rain adds 4 4 4 to the same big tank again each night"
+    items = spark.createDataFrame([(1, item), (2, QUESTION)], "item_id bigint, text string")
+    rows = [item.replace("4 4 4", "5 5"), QUESTION.replace("40", "15").replace("12", "15").replace("Maria", "Eva")]
+    got = sorted(d.leaked_items(documents(list(enumerate(rows))), items).collect(), key=lambda r: r.doc_id)
+    assert [r.leaked_items for r in got] == [[1], [2]]
+
+
 def test_several_passes_find_the_same(spark, documents, monkeypatch):
-    rows = [(1, QUESTION + ". " + SHORT), (2, "nothing of the kind")]
+    torn = QUESTION.replace("with 40", "with 3").replace("12", "5").replace("before 40", "before 4")
+    rows = [(1, QUESTION + ". " + SHORT), (2, "nothing of the kind"), (3, torn)]
     once = leaks(spark, documents, rows)
     monkeypatch.setattr(d, "PASS_WINDOWS", 3)
-    assert leaks(spark, documents, rows) == once == [[7, 8], []]
+    assert leaks(spark, documents, rows) == once == [[7, 8], [], []]
 
 
 def test_empty_tables(spark, documents):
