@@ -14,8 +14,10 @@ numbers, and adjacent names, are one. A window needs a minimum of plain words.
 Letter case tells names apart, so a copy in capitals or in lower case has another
 template. Windows of the words themselves, compared in lower case and without
 placeholders, are therefore looked up too; one that both sides hold is a leak.
-Benchmark items shorter than a window are one window, and items with fewer
-plain words than the minimum match nothing. Null and empty texts on either side match nothing.
+Benchmark items shorter than a window are one window. Items without any window
+of enough plain words, such as short questions or lists of numbers, match where
+all their words, numbers included, stand in a row in a document. Null and empty
+texts on either side match nothing.
 """
 
 from __future__ import annotations
@@ -110,11 +112,15 @@ def _benchmark_windows(batches):
         rows = []
         for item, text in zip(batch["item"], batch["text"], strict=True):
             symbols, values, words, numbers = template(text)
+            before = len(rows)
             for exact, row, plain in ((False, symbols, symbols > _UNIT), (True, words, ~numbers)):
                 size = min(WINDOW, len(row))
                 hashes = window_hashes(row, size).view(np.int64)
                 for i in np.flatnonzero(window_sums(plain.astype(np.int64), size) >= PLAIN_WORDS).tolist():
                     rows.append((hashes[i], exact, size, item, *((0, b"") if exact else (i, values[i : i + size].tobytes()))))
+            if len(rows) == before and len(words):
+                size = min(WINDOW, len(words))
+                rows.append((window_hashes(words[:size], size).view(np.int64)[0], True, size, item, 0, words[size:].tobytes()))
         yield pd.DataFrame(rows, columns=["window", "exact", "size", "item", "at", "slots"])
 
 
@@ -136,7 +142,9 @@ def _finder(shared: Broadcast) -> Callable[[Column], Column]:
                 for at in np.flatnonzero(rough[exact, size][hashes & 0xFFFFF]).tolist():
                     for item, place, slots in known.get(int(hashes[at]), ()):
                         if exact:
-                            leaked.add(item)
+                            # A long item that is found only as a whole goes on after the window.
+                            if words[at + size : at + size + len(slots) // 8].tobytes() == slots:
+                                leaked.add(item)
                             continue
                         asked, own = np.frombuffer(slots, np.uint64), values[at : at + size]
                         if (asked == own).all():

@@ -40,6 +40,14 @@ def test_changed_values_hide_no_copied_window(spark, documents):
     assert [r.leaked_items for r in got] == [[1], [2]]
 
 
+def test_items_of_few_plain_words_match_as_a_whole(spark, documents):
+    numbers = "add " + " ".join(map(str, range(1, 30)))
+    items = spark.createDataFrame([(1, "What is 12 times 15?"), (2, numbers), (3, "?!")], "item_id bigint, text string")
+    rows = ["He asks: what is 12 times 15? 180", "what is 12 times 16?", f"now {numbers} 30", numbers[:-1], "?!", "what is 12"]
+    got = sorted(d.leaked_items(documents(list(enumerate(rows))), items).collect(), key=lambda r: r.doc_id)
+    assert [r.leaked_items for r in got] == [[1], [], [2], [], [], []]
+
+
 def test_several_passes_find_the_same(spark, documents, monkeypatch):
     torn = QUESTION.replace("with 40", "with 3").replace("12", "5").replace("before 40", "before 4")
     rows = [(1, QUESTION + ". " + SHORT), (2, "nothing of the kind"), (3, torn)]
