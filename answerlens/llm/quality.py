@@ -1,7 +1,7 @@
 """Selection of documents that look like a labelled target, by importance resampling.
 
 Two generative models of hashed word n-grams are fitted, one on texts labelled
-as wanted and one on all labelled texts as they come. The log importance
+as wanted and one on all texts as they come, labelled or not. The log importance
 weight of a document sums, over its distinct n-grams, how much rarer each is in
 the target; n-grams that are about as common there, or too rare to tell, count
 nothing. Unremarkable documents thus weigh 1 whatever their length and
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from answerlens.llm.words import mixed, word_hashes
 from answerlens.storage import saved
 
-#: Labelled rows used at most for fitting; more hardly change word frequencies.
+#: Labelled rows used at most for the target and the cut; more hardly change word frequencies.
 FIT_ROWS = 50_000
 TEMPERATURE = 0.05
 #: Two tables of buckets; an n-gram counts only if it lacks in both, so one that
@@ -91,18 +91,19 @@ def importance_weights(documents: DataFrame, labels: DataFrame, id_col: str = "d
     # At most FIT_ROWS narrow rows, so they can go to every executor.
     known = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(FIT_ROWS))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    fit = documents.join(known, F.col(id_col) == F.col("_id")).select(text.alias("text"), "wanted")
+    joined = documents.join(known, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    fit = joined.select(text.alias("text"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
     counts = fit.mapInPandas(_count, "bucket bigint, raw bigint, target bigint").groupBy("bucket")
+    counts = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()  # BUCKETS rows at most
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for r in counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toLocalIterator():
-        raw[r["bucket"]], target[r["bucket"]] = r["raw"], r["target"]
+    for total, name in ((raw, "raw"), (target, "target")):
+        total[counts["bucket"].to_numpy()] = counts[name].to_numpy()
     ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(raw, target))
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
         return pd.Series([weight(t, ratios.value) for t in texts], dtype="float64")
 
-    joined = documents.join(known, F.col(id_col) == F.col("_id"), "left").drop("_id")
     return joined.withColumn("log_weight", weigh(text))
 
 

@@ -35,6 +35,16 @@ def test_unwanted_kinds_go_and_clean_documents_stay(spark, documents):
     assert np.mean([not got[i] for i, *_, good in held_out if not good]) > 0.95
 
 
+def test_unwanted_words_count_without_labelled_examples(spark, documents):
+    rows, labels = made_up_rows()
+    given = spark.createDataFrame([x[:3] for x in labels if x[0] % 6 and x[0] % 4], "doc_id bigint, quality int, toxic int")
+    got = {r.doc_id: r for r in quality.resample(documents(rows), given).collect()}
+    rude = [got[i] for i, _, toxic, _ in labels if toxic]
+    clean = [got[i] for i, *_, good in labels if good]
+    assert all(r.log_weight < -1 for r in rude) and np.mean([r.keep for r in rude]) < 0.05
+    assert np.mean([r.keep for r in clean]) > 0.97
+
+
 def test_odd_rows_and_missing_labels(spark, documents):
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "x y"), (5, "long " * 50_000)]
     labels = spark.createDataFrame([(1, None, 0), (None, 1, 0), (99, 1, 0)], "doc_id bigint, quality int, toxic int")
