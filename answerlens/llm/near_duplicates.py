@@ -12,6 +12,10 @@ passed on for verification with the most similar text of each family it could
 belong to. Pairs thus grow with the number of texts, not with the square of a
 family, however large, and no group is capped.
 
+Sketches of several shingles can miss short texts, which have few. Those are
+candidates as soon as they share one of their rarest shingles, as many of them
+as makes sure that no similar pair is missed.
+
 Words are split at white space and compared in lower case. Null and empty
 texts are alike. Texts of under five words are one shingle: they only match
 the same words. Repeated rows are copies of each other.
@@ -34,9 +38,11 @@ from answerlens.storage import saved
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: At similarity 0.8 a pair shares none of the 24 values once in 1,400 times.
+#: At similarity 0.8 a pair of longer texts shares none of the 24 values about once in 1,200 times.
 SKETCHES = 24
 KEPT = 6
+#: Texts of up to so many shingles also meet others on single shingles.
+SHORT = 30
 #: Bytes of a signature.
 RANGES = 128
 _SEEDS = np.random.default_rng(4).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64)
@@ -87,8 +93,21 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc, text in zip(batch["doc"], batch["text"], strict=True):
             words = word_hashes(text)
             found = shingles(words)
-            rows.append((doc, xxhash.xxh3_128_digest(words.tobytes()), order_sketches(found), signature(found).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc", "same", "keys", "signature"])
+            # A similar partner of a short text may be that much longer.
+            short = occurrences(found if len(found) <= SHORT / SIMILARITY else found[:0]).view(np.int64)
+            rows.append((doc, xxhash.xxh3_128_digest(words.tobytes()), order_sketches(found), short, signature(found).tobytes()))
+        yield pd.DataFrame(rows, columns=["doc", "same", "keys", "short", "signature"])
+
+
+def _rarest_shingles(sketches: DataFrame) -> DataFrame:
+    """``doc, nth, key``: the rarest shingles of short texts, of which similar texts share at least one."""
+    each = sketches.select("doc", F.size("short").alias("size"), F.explode("short").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    held = each.join(shared, "key").groupBy("doc", "size").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("held"))
+    # One more than a similar text may lack; those that no other text has come first and need no look.
+    needed = F.floor((1 - SIMILARITY) * F.col("size") + 1e-9) + 1 - (F.col("size") - F.size("held"))
+    rarest = F.slice("held", F.lit(1), F.greatest(needed, F.lit(0)).cast("int"))
+    return held.select("doc", F.lit(SKETCHES).alias("nth"), F.explode(rarest.getField("key")).alias("key"))
 
 
 def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +150,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
         return 1.0
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= total * (1 - least) / (1 + least) + 1
-    if near.sum() < least / (1 + least) * total:
+    if near.sum() < least / (1 + least) * total - 1e-6:  # exactly ``least`` is enough, whatever the rounding
         return 0.0
     places = at_b[near][np.argsort(at_a[near])]
     aligned = len(places)
@@ -158,7 +177,8 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Verified links ``a, b, similarity`` between different texts that join all near-duplicate families."""
-    keyed = sketches.select("doc", F.posexplode("keys").alias("nth", "key"))
+    keyed = sketches.select("doc", F.posexplode("keys").alias("nth", "key")).unionByName(_rarest_shingles(sketches))
+    keyed = saved(keyed, "duplicate-keys")
     shared = keyed.groupBy("nth", "key").agg(F.count("*").alias("n")).where("n > 1")
     groups = saved(keyed.join(shared, ["nth", "key"]), "duplicate-groups")
     weights = groups.groupBy("doc").agg(F.sum("n").alias("weight")).join(sketches.select("doc", "signature"), "doc")
@@ -186,8 +206,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     docs = documents.select(
         F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, keys array<bigint>, signature binary"), "sketches")
-    same = sketches.groupBy("same").agg(F.min(F.struct("doc", "keys", "signature")).alias("first"))
+    sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, keys array<bigint>, short array<bigint>, signature binary"), "sketches")
+    same = sketches.groupBy("same").agg(F.min(F.struct("doc", "keys", "short", "signature")).alias("first"))
     firsts = saved(same.select("first.*"), "different-texts")
     links = near_duplicate_links(docs, firsts)
     classes = connected_components(links)

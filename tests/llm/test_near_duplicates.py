@@ -56,6 +56,25 @@ def test_equals_comparing_all_pairs(documents):
     assert all(r.keep == (r.doc_id == r.class_id) for r in got) and len(got) == len(rows)
 
 
+def test_short_texts_equal_comparing_all_pairs(documents):
+    r = random.Random(5)
+    rows = []
+    for family in range(150):
+        base = [f"w{family}x{i}" for i in range(9 + family % 30)]
+        rows += [base, [*base, "more"], [*base[:-1], "other"]]
+        if family % 3 == 0:
+            rows.append(["one", "line", "that", "all", "of", "these", "share", *base])
+    r.shuffle(rows)
+    rows = list(enumerate(" ".join(x) for x in rows))
+    got = {x.doc_id: x.class_id for x in nd.near_duplicates(documents(rows)).collect()}
+    assert got == plain_classes(rows)
+
+
+def test_exactly_the_least_similarity_is_enough():
+    a, b = nd.np.arange(31, dtype=nd.np.uint64), nd.np.arange(3, 35, dtype=nd.np.uint64)
+    assert nd.aligned_similarity(a, b) == 28 / 35 == nd.SIMILARITY
+
+
 def test_alignment_needs_the_same_order():
     def similarity(a, b):
         return nd.aligned_similarity(*(nd.occurrences(shingles(word_hashes(" ".join(map(str, x))))) for x in (a, b)))
