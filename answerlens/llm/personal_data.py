@@ -33,8 +33,11 @@ _PATTERNS = {
 }
 #: What a text must contain for the pattern to be worth trying.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-_LABELLED = r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9_.-]{1,30}\x20?[:=#]\x20?[\"']?[^\s\"',;]{2,64}"
-_VALUE = r"[:=#]\x20?[\"']?([^\s\"',;]{2,64})$"
+# Groups of digits, joined by marks; a value is several of them with spaces between, or runs to the next space.
+_GROUP = r"\(?[0-9][0-9()]*+(?:[./-]++[0-9()]++)*+(?![A-Za-z0-9])"
+_GROUPS = rf"[A-Z]{{0,2}}\+?{_GROUP}(?:\x20(?:[./-]\x20)?{_GROUP})++"
+_LABELLED = rf"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9_.-]{{1,30}}\x20?[:=#]\x20?[\"']?(?:{_GROUPS}|[^\s\"',;]{{2,}}+)"
+_VALUE = r"^[^:=#]*[:=#]\x20?[\"']?(.*)$"
 ROUNDS = 3
 #: A label needs this confidence and this many distinct values that seeds vouch for.
 SURE, SEEDS = 0.7, 3

@@ -56,5 +56,16 @@ def test_labels_of_seeds_find_other_identifiers(documents):
     assert texts[12] == "Mobile: <LEARNED> is new" and texts[15] == rows[15] and texts[16] is None and texts[17] == ""
 
 
+def test_learned_values_are_whole(documents):
+    # Made-up contact lines.
+    rows = [f"Mobile: +1 (555) 010-{1000 + i}" for i in range(60)]
+    values = ["0171 555 7713", "(0171) 555-7713", "0171 - 555 77 13", "DE00 1234 5678 90", "x1" * 50, "0171.555.7713", "1 " * 20_000 + "1"]
+    rows += [f"Mobile: {v} is new" for v in values] + ["Mobile: 0171 555 7713. 12 people", "Mobile: 0171 555 3rd"]
+    got = pd_.find_personal_data(documents(list(enumerate(rows))))
+    found = {r.doc_id: [m.value for m in r.learned] for r in got.collect()}
+    assert [found[60 + i] for i in range(len(values))] == [[v] for v in values]
+    assert found[60 + len(values)] == ["0171 555 7713"] and found[61 + len(values)] == ["0171 555"]
+
+
 def test_empty_table(documents):
     assert pd_.find_personal_data(documents([])).collect() == []
