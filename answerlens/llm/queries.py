@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from answerlens.llm import (
     decontamination,
     language_id,
+    lexical_search,
+    licenses,
     near_duplicates,
     packing,
     personal_data,
@@ -120,3 +122,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(documents.where(~held_out))
     found = language_id.predict(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents closest in words to each benchmark item."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences each document names, and where the exact phrases stand."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    exact = F.filter("licenses", lambda m: m.priority == 0)
+
+    def labels(finds):
+        return F.array_join(F.array_sort(F.array_distinct(finds.label)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("bigint").alias("n_base"),
+        F.array_min(exact.start).cast("bigint").alias("first_word"),
+        F.array_max(exact.start).cast("bigint").alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
