@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerlens.schemas import FEATURE_VOTE_TYPES, PROFILE_VOTE_TYPES, SELECTED_BADGES, badge_column
+from answerlens.schemas import ACCEPTANCE, FEATURE_VOTE_TYPES, PROFILE_VOTE_TYPES, SELECTED_BADGES, FeatureSpec
 
 
 def category_counts(
@@ -58,21 +58,21 @@ def post_vote_profile(votes: DataFrame) -> DataFrame:
     return category_counts(votes, ["site_id", "VotePostId"], "VoteTypeId", PROFILE_VOTE_TYPES)
 
 
-def selected_badges(badges: DataFrame) -> DataFrame:
-    """Badge rows whose name is exactly one of the six counted badges."""
-    return badges.where(F.col("Name").isin(list(SELECTED_BADGES)))
+def selected_badges(badges: DataFrame, names: Sequence[str] = SELECTED_BADGES) -> DataFrame:
+    """Badge rows whose name is exactly one of the counted badges, by default the six of the acceptance model."""
+    return badges.where(F.col("Name").isin(list(names)))
 
 
-def badge_counts(badges: DataFrame) -> DataFrame:
+def badge_counts(badges: DataFrame, spec: FeatureSpec = ACCEPTANCE) -> DataFrame:
     """Per user holding any counted badge, one count column per badge.
 
     The name filter runs before the shuffle, so only counted badges move.
     """
     return category_counts(
-        selected_badges(badges),
+        selected_badges(badges, spec.badges),
         ["site_id", "BadgeUserId"],
         "Name",
-        [(name, badge_column(name)) for name in SELECTED_BADGES],
+        spec.badge_columns,
     )
 
 

@@ -78,11 +78,14 @@ def open_questions(posts: DataFrame) -> DataFrame:
     )
 
 
-def answers_with_question(answer_rows: DataFrame, questions: DataFrame) -> DataFrame:
+def answers_with_question(
+    answer_rows: DataFrame, questions: DataFrame, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Each answer left-matched to its open parent question within its site.
 
     TimeSinceCreation is NULL when the parent is not an open question. A
-    repeated question id repeats its answers, as an equi-join does.
+    repeated question id repeats its answers, as an equi-join does. ``carried`` names further
+    answer columns to keep.
     """
     q = questions.select("site_id", "QuestionId", "QuestionCreationDate")
     joined = answer_rows.join(
@@ -100,6 +103,7 @@ def answers_with_question(answer_rows: DataFrame, questions: DataFrame) -> DataF
         "CommentCount",
         "FavoriteCount",
         answer_delay(F.col("AnswerCreationDate"), F.col("QuestionCreationDate")).alias("TimeSinceCreation"),
+        *carried,
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerlens.operators.aggregates import badge_counts, comment_scores, link_counts, vote_counts
-from answerlens.schemas import BADGE_COLUMNS, FEATURE_COLUMNS, FEATURE_VOTE_TYPES
+from answerlens.schemas import ACCEPTANCE, FEATURE_COLUMNS, FeatureSpec
 
 ANSWER_SIDE = (
     "site_id",
@@ -25,13 +25,12 @@ ANSWER_SIDE = (
     "CommentCount",
     "FavoriteCount",
 )
-VOTE_COLUMNS = tuple(name for _, name in FEATURE_VOTE_TYPES)
 FEATURE_NAMES = tuple(c for c, _ in FEATURE_COLUMNS)
 
 
-def user_profiles(users: DataFrame, badges: DataFrame) -> DataFrame:
-    """Every valid user line with its six badge counts; Age and gaps are 0."""
-    counts = badge_counts(badges).withColumnRenamed("BadgeUserId", "UserId")
+def user_profiles(users: DataFrame, badges: DataFrame, spec: FeatureSpec = ACCEPTANCE) -> DataFrame:
+    """Every valid user line with its badge counts; Age and gaps are 0."""
+    counts = badge_counts(badges, spec).withColumnRenamed("BadgeUserId", "UserId")
     joined = users.join(counts, ["site_id", "UserId"], "left")
     return joined.select(
         "site_id",
@@ -43,7 +42,7 @@ def user_profiles(users: DataFrame, badges: DataFrame) -> DataFrame:
         "Views",
         "UpVotes",
         "DownVotes",
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in BADGE_COLUMNS],
+        *[F.coalesce(c, F.lit(0)).alias(c) for _, c in spec.badge_columns],
     )
 
 
@@ -59,11 +58,12 @@ def answers_with_links(with_comments: DataFrame, links: DataFrame) -> DataFrame:
     return with_comments.join(counts, ["site_id", "AnswerId"], "left")
 
 
-def _fill_answer_side(df: DataFrame) -> DataFrame:
-    filled = ("TimeSinceCreation", "SumCommentScore", "LinksCount") + VOTE_COLUMNS
+def _fill_answer_side(df: DataFrame, spec: FeatureSpec = ACCEPTANCE) -> DataFrame:
+    filled = ("TimeSinceCreation", "SumCommentScore", "LinksCount", *(c for _, c in spec.vote_columns))
     return df.select(
         *ANSWER_SIDE,
         *[F.coalesce(c, F.lit(0)).alias(c) for c in filled],
+        *spec.carried,
     )
 
 
@@ -73,7 +73,9 @@ def answers_with_votes(with_links: DataFrame, votes: DataFrame) -> DataFrame:
     return _fill_answer_side(with_links.join(counts, ["site_id", "AnswerId"], "left"))
 
 
-def post_activity(comments: DataFrame, links: DataFrame, votes: DataFrame) -> DataFrame:
+def post_activity(
+    comments: DataFrame, links: DataFrame, votes: DataFrame, spec: FeatureSpec = ACCEPTANCE
+) -> DataFrame:
     """Comment score, outgoing links and vote counts of every post, in one table.
 
     The three child tables are unioned and aggregated once by (site, post),
@@ -110,24 +112,30 @@ def post_activity(comments: DataFrame, links: DataFrame, votes: DataFrame) -> Da
             F.sum("link").cast("int").alias("LinksCount"),
             *[
                 F.count_if(F.col("vote_type") == F.lit(t)).cast("int").alias(name)
-                for t, name in FEATURE_VOTE_TYPES
+                for t, name in spec.vote_columns
             ],
         )
     )
 
 
-def answer_side(with_question: DataFrame, comments: DataFrame, links: DataFrame, votes: DataFrame) -> DataFrame:
+def answer_side(
+    with_question: DataFrame,
+    comments: DataFrame,
+    links: DataFrame,
+    votes: DataFrame,
+    spec: FeatureSpec = ACCEPTANCE,
+) -> DataFrame:
     """Answers with delay, comment score, link and vote counts, gaps 0.
 
     Same rows as ``answers_with_votes`` over the step-by-step joins.
     """
-    activity = post_activity(comments, links, votes).withColumnRenamed("PostId", "AnswerId")
-    return _fill_answer_side(with_question.join(activity, ["site_id", "AnswerId"], "left"))
+    activity = post_activity(comments, links, votes, spec).withColumnRenamed("PostId", "AnswerId")
+    return _fill_answer_side(with_question.join(activity, ["site_id", "AnswerId"], "left"), spec)
 
 
-def attach_profiles(answer_rows: DataFrame, profiles: DataFrame) -> DataFrame:
+def attach_profiles(answer_rows: DataFrame, profiles: DataFrame, spec: FeatureSpec = ACCEPTANCE) -> DataFrame:
     """Left-matches each answer to its author's profile; no fill, so an
-    unknown author leaves all fourteen profile columns NULL."""
+    unknown author leaves all profile columns NULL."""
     p = profiles.withColumnRenamed("UserId", "ProfileUserId")
     joined = answer_rows.join(
         p,
@@ -135,7 +143,7 @@ def attach_profiles(answer_rows: DataFrame, profiles: DataFrame) -> DataFrame:
         "left",
     )
     cols = []
-    for name in FEATURE_NAMES:
+    for name in spec.columns:
         if name == "site_id":
             cols.append(answer_rows["site_id"])
         elif name == "UserId":
@@ -149,8 +157,8 @@ def model_input(features: DataFrame) -> DataFrame:
     """The feature table with every NULL numeric value set to 0."""
     return features.select(
         *[
-            F.col(c) if c == "site_id" else F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c)
-            for c, t in FEATURE_COLUMNS
+            F.col(f.name) if f.name == "site_id" else F.coalesce(f.name, F.lit(0).cast(f.dataType)).alias(f.name)
+            for f in features.schema
         ]
     )
 

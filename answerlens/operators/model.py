@@ -20,22 +20,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlens.schemas import LABEL_SOURCE, MODEL_FEATURES, SPLIT_SEED, TRAIN_FRACTION
+from answerlens.schemas import ACCEPTANCE, MODEL_FEATURES, SPLIT_SEED, TRAIN_FRACTION, FeatureSpec
 
 
 class ModelFitError(ValueError):
     """The training rows admit no unique maximum-likelihood fit."""
 
 
-def with_label(model_rows: DataFrame) -> DataFrame:
-    """Adds ``label``: 1 when the answer has any accepting vote, else 0."""
-    return model_rows.withColumn("label", (F.col(LABEL_SOURCE) > 0).cast("int"))
+def with_label(model_rows: DataFrame, spec: FeatureSpec = ACCEPTANCE) -> DataFrame:
+    """Adds ``label``: 1 when the answer has any accepting vote (or what ``spec`` takes instead), else 0."""
+    return model_rows.withColumn("label", (F.col(spec.column(spec.label)) > 0).cast("int"))
 
 
-def split_flag(seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION):
+def split_flag(seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, unit: str = "AnswerId"):
     """True for training rows: the first 8 hex digits of md5('seed:site:answer')
-    below ``fraction`` of 2^32. Depends only on the row's own keys."""
-    key = F.concat_ws(":", F.lit(str(seed)), F.col("site_id"), F.col("AnswerId").cast("string"))
+    below ``fraction`` of 2^32. Depends only on the row's own keys; another
+    ``unit`` than the answer keeps all rows of one unit on one side."""
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("site_id"), F.col(unit).cast("string"))
     bucket = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
     return bucket.cast("double") < F.lit(fraction * 2.0**32)
 
@@ -53,19 +54,21 @@ def feature_vectors(model_rows: DataFrame) -> DataFrame:
     return with_label(model_rows).select("site_id", "AnswerId", "label", feature_array().alias("features"))
 
 
-def prepared(model_rows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
+def prepared(
+    model_rows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, spec: FeatureSpec = ACCEPTANCE
+) -> DataFrame:
     """Model rows with label, split flag and the raw inputs cast to double."""
-    return with_label(model_rows).select(
+    return with_label(model_rows, spec).select(
         "site_id",
         "AnswerId",
         "label",
         split_flag(seed, fraction).alias("is_train"),
-        *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES],
+        *[F.col(c).cast("double").alias(c) for c in spec.input_columns],
     )
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
+def _assembler(features=MODEL_FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
 def _scaler() -> StandardScaler:
@@ -117,9 +120,11 @@ def _check_classes(train: DataFrame) -> None:
         raise ModelFitError("training rows hold a single label value; the model cannot be fitted")
 
 
-def fit_acceptance_model(rows: DataFrame, max_iter: int = 500, tol: float = 1e-10) -> PipelineModel:
+def fit_acceptance_model(
+    rows: DataFrame, max_iter: int = 500, tol: float = 1e-10, features=MODEL_FEATURES
+) -> PipelineModel:
     """Fits assembler, scaler and an unregularised binomial logistic regression
-    on the training rows.
+    of the columns ``features`` on the training rows.
 
     Raises ``ModelFitError`` for a single-class training set, and when the
     fitted model separates the training rows perfectly (no finite maximum
@@ -138,7 +143,7 @@ def fit_acceptance_model(rows: DataFrame, max_iter: int = 500, tol: float = 1e-1
         maxIter=max_iter,
         tol=tol,
     )
-    model = Pipeline(stages=[_assembler(), _scaler(), lr]).fit(train)
+    model = Pipeline(stages=[_assembler(features), _scaler(), lr]).fit(train)
     if model.stages[-1].summary.totalIterations >= max_iter:
         raise ModelFitError(f"the fit did not converge within {max_iter} iterations")
     _check_separation(model, train)
@@ -158,7 +163,7 @@ def _check_separation(model: PipelineModel, train: DataFrame) -> None:
     # answers only). Then the rows that tell about a direction are all certain:
     # their mean p * (1 - p) along it vanishes. Constant inputs tell nothing.
     p = vector_to_array("probability")[1]
-    x = [F.lit(1.0), *(vector_to_array("scaled")[i] for i in range(len(MODEL_FEATURES)))]
+    x = [F.lit(1.0), *(vector_to_array("scaled")[i] for i in range(model.stages[-1].numFeatures))]
     pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
     sums = scored.agg(*(F.sum(x[i] * x[j] * w) for w in (F.lit(1.0), p * (1 - p)) for i, j in pairs)).first()
     spread, information = np.zeros((len(x), len(x))), np.zeros((len(x), len(x)))
@@ -171,10 +176,10 @@ def _check_separation(model: PipelineModel, train: DataFrame) -> None:
         raise ModelFitError("an input separates part of the training rows; no maximum-likelihood estimate exists")
 
 
-def model_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Eleven rows: the ten coefficients on the standardised scale, then the intercept."""
+def model_coefficients(spark: SparkSession, model: PipelineModel, terms=MODEL_FEATURES) -> DataFrame:
+    """One row per input with its coefficient on the standardised scale, then the intercept."""
     lr = model.stages[-1]
-    rows = [(name, float(v)) for name, v in zip(MODEL_FEATURES, lr.coefficients.toArray())]
+    rows = [(name, float(v)) for name, v in zip(terms, lr.coefficients.toArray(), strict=True)]
     rows.append(("intercept", float(lr.intercept)))
     return spark.createDataFrame(rows, "term string, coefficient double")
 

@@ -18,9 +18,10 @@ from answerlens.operators import aggregates as agg
 from answerlens.operators import analytics
 from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
-from answerlens.operators import model
+from answerlens.operators import grouped_models, holdout, model, stored
 from answerlens.plans import jobs
 from answerlens.sources import archives, csv_export, dumps, listing
+from answerlens.schemas import FeatureSpec
 from answerlens.storage import new_work_dir, stable
 from answerlens.streaming import ingest as streams
 from answerlens.tables import DumpTables
@@ -292,6 +293,46 @@ def model_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
+def site_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One model per site against the pooled one, on each site's test rows."""
+    return grouped_models.site_models(_model_rows(spark, tables_dir))
+
+
+def holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's test AUC with answers, whole questions or the latest answers held out."""
+    spec = FeatureSpec(carried=("ParentId", "AnswerCreationDate"))
+    features = DumpTables(spark, tables_dir, spec=spec).answer_features()
+    return holdout.holdout_comparison(feat.model_input(features))
+
+
+#: What goes with an upvoted answer: its length and delay, and how experienced its author is.
+UPVOTED = FeatureSpec(
+    vote_types=((2, "Upvotes"), (3, "Downvotes")),
+    badges=("Teacher", "Student", "Editor"),
+    inputs=("BodyLength", "TimeSinceCreation", "Reputation", "AboutMeLength", "Teacher", "Student", "Editor"),
+    label="Upvotes",
+)
+
+
+def upvoted_answer_model(spark: SparkSession, tables_dir: str, spec: FeatureSpec = UPVOTED) -> DataFrame:
+    """Coefficients and test AUC of a model with its own votes, badges, inputs and label."""
+    features = DumpTables(spark, tables_dir, spec=spec).answer_features()
+    rows = stable(model.prepared(feat.model_input(features), spec=spec))
+    fitted = model.fit_acceptance_model(rows, features=spec.input_columns)
+    terms = model.model_coefficients(spark, fitted, spec.inputs).withColumnRenamed("coefficient", "value")
+    auc = model.roc_auc(model.score_answers(fitted, rows)).select(F.lit("auc").alias("term"), F.col("auc").alias("value"))
+    return terms.unionByName(auc)
+
+
+def score_stored_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trains from the exported feature CSV, saves the model, and scores every answer with the model loaded again."""
+    out_dir = out_dir or new_work_dir(spark, "stored-features")
+    export, model_dir = os.path.join(out_dir, "features_csv"), os.path.join(out_dir, "model")
+    csv_export.write_features_csv(answer_features(spark, tables_dir), export)
+    stored.train_from_csv(spark, export, model_dir)
+    return stored.score_csv(spark, export, model_dir)
+
+
 # The download listing.
 
 def archive_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

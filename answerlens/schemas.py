@@ -9,6 +9,7 @@ attributes outside the spec can never reject a row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 INT = "int"
 DATE = "date"
@@ -213,3 +214,69 @@ MODEL_FEATURES: tuple[str, ...] = (
 LABEL_SOURCE = "AcceptedByOriginator"
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.8
+
+# Feature columns that are there whatever votes and badges are counted.
+_COUNTED = {name for _, name in FEATURE_VOTE_TYPES} | set(BADGE_COLUMNS)
+_FIXED_COLUMNS = tuple((c, kind) for c, kind in FEATURE_COLUMNS if c not in _COUNTED)
+
+
+@dataclass(frozen=True)
+class FeatureSpec:
+    """What the feature table counts and what the model makes of it.
+
+    ``vote_types`` are ``(type, name)`` pairs, ``badges`` exact badge names;
+    ``inputs`` and ``label`` name counted votes, badges or other feature
+    columns, matched in their exact case. The label is whether its column is
+    above 0. ``carried`` answer columns travel along at the end of the table.
+    """
+
+    vote_types: tuple[tuple[int, str], ...] = FEATURE_VOTE_TYPES
+    badges: tuple[str, ...] = SELECTED_BADGES
+    inputs: tuple[str, ...] = MODEL_FEATURES
+    label: str = LABEL_SOURCE
+    carried: tuple[str, ...] = ()
+
+    @cached_property
+    def _columns(self) -> dict[str, str]:
+        """Column of each counted vote and badge; one that differs from another column in case only gets a mark."""
+        taken = {c.lower() for c, _ in _FIXED_COLUMNS} | {c.lower() for c in self.carried}
+        found = {}
+        for name in (*(name for _, name in self.vote_types), *self.badges):
+            column = badge_column(name)
+            while column.lower() in taken:
+                column += "_count"
+            taken.add(column.lower())
+            if name in found or name in dict(_FIXED_COLUMNS):
+                raise ValueError(f"Two feature columns are named {name}")
+            found[name] = column
+        return found
+
+    @property
+    def vote_columns(self) -> tuple[tuple[int, str], ...]:
+        return tuple((t, self._columns[name]) for t, name in self.vote_types)
+
+    @property
+    def badge_columns(self) -> tuple[tuple[str, str], ...]:
+        return tuple((name, self._columns[name]) for name in self.badges)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The feature table's columns in order."""
+        fixed = [c for c, _ in _FIXED_COLUMNS]
+        side = fixed.index("UserId")
+        votes, badges = ([c for _, c in pairs] for pairs in (self.vote_columns, self.badge_columns))
+        return (*fixed[:side], *votes, *fixed[side:], *badges, *self.carried)
+
+    def column(self, name: str) -> str:
+        """The table's column for an input or label given by ``name``."""
+        column = self._columns.get(name, name)
+        if column not in self.columns:
+            raise ValueError(f"No feature column is named {name}")
+        return column
+
+    @property
+    def input_columns(self) -> tuple[str, ...]:
+        return tuple(self.column(name) for name in self.inputs)
+
+
+ACCEPTANCE = FeatureSpec()

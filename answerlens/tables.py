@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answerlens.operators import answers as answer_ops
 from answerlens.operators.features import answer_side, attach_profiles, user_profiles
-from answerlens.schemas import ENTITIES
+from answerlens.schemas import ACCEPTANCE, ENTITIES, FeatureSpec
 from answerlens.site_tables import read_sites
 from answerlens.sources import dumps
 
@@ -26,7 +26,8 @@ class DumpTables:
     job (one Parquet table per entity, partitioned by site_id).
 
     ``sites`` restricts every raw read to the listed sites; ``reader``, a
-    function of the entity name, replaces both sources.
+    function of the entity name, replaces both sources. ``spec`` says which
+    votes and badges the feature table counts.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class DumpTables:
         typed_dir: str | None = None,
         sites: DataFrame | None = None,
         reader=None,
+        spec: FeatureSpec = ACCEPTANCE,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.typed_dir = typed_dir
         self.sites = sites
         self.reader = reader
+        self.spec = spec
         self.persist = persist and typed_dir is None and reader is None
         self._memo: dict[str, DataFrame] = {}
         self._index: DataFrame | None = None
@@ -106,17 +109,17 @@ class DumpTables:
         return answer_ops.open_questions(self.post_facts())
 
     def answers_with_question(self) -> DataFrame:
-        return answer_ops.answers_with_question(self.answers(), self.open_questions())
+        return answer_ops.answers_with_question(self.answers(), self.open_questions(), self.spec.carried)
 
     def user_profiles(self) -> DataFrame:
-        return user_profiles(self.users, self.badges)
+        return user_profiles(self.users, self.badges, self.spec)
 
     def answer_side(self) -> DataFrame:
-        return answer_side(self.answers_with_question(), self.comments, self.links, self.votes)
+        return answer_side(self.answers_with_question(), self.comments, self.links, self.votes, self.spec)
 
     def answer_features(self) -> DataFrame:
-        """The 27-column feature table of every site."""
-        return attach_profiles(self.answer_side(), self.user_profiles())
+        """The feature table of every site."""
+        return attach_profiles(self.answer_side(), self.user_profiles(), self.spec)
 
 
 def typed_path(typed_dir: str, entity: str) -> str:
