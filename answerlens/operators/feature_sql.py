@@ -268,7 +268,7 @@ BADGE_NAME_VARIANTS_SQL = rf"""{_WITH},
 folded AS (
   SELECT site_id, Name,
     trim(regexp_replace(regexp_replace(translate(lower(Name), 'àáâãäåèéêëìíîïòóôõöùúûüýÿçñ', 'aaaaaaeeeeiiiiooooouuuuyycn'),
-      '\p{{Cf}}', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS f
+      '[\p{{Cf}}\p{{Mn}}]', '', 'g'), '[\s\p{{Z}}]+', ' ', 'g')) AS f
   FROM badges
   WHERE Name NOT IN ('Suffrage', 'Electorate', 'Civic Duty', 'Explainer', 'Refiner', 'Nice Question')
 ),

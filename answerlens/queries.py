@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlens.operators import aggregates as agg
-from answerlens.operators import analytics
+from answerlens.operators import analytics, changes
 from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
 from answerlens.operators import grouped_models, holdout, model, stored
-from answerlens.plans import jobs
+from answerlens.plans import archive_jobs, jobs
 from answerlens.sources import archives, csv_export, dumps, listing
 from answerlens.schemas import FeatureSpec
 from answerlens.storage import new_work_dir, stable
@@ -73,6 +73,10 @@ def latest_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dumps.latest_dumps(spark, tables_dir)
 
 
+def dump_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.dump_changes(spark, tables_dir)
+
+
 # Answers, questions and per-post tables.
 
 def answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,3 +430,16 @@ def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Downloaded archives that broke off or are damaged, to fetch again."""
     return archives.unreadable_archives(spark.read.parquet(os.path.join(tables_dir, "archive_files.parquet")))
+
+
+def features_from_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feature table of all sites whose listed archives were downloaded."""
+    return archive_jobs.features_from_archives(spark, tables_dir, out_dir or new_work_dir(spark, "archive-features"))
+
+
+def stage_archives_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stages archives as they land, restarts once, and reports what is stored."""
+    out_dir = out_dir or new_work_dir(spark, "staged-archives")
+    archive_jobs.stage_archives(spark, tables_dir, out_dir)
+    archive_jobs.stage_archives(spark, tables_dir, out_dir)
+    return archive_jobs.staged_members(spark, out_dir)

@@ -54,7 +54,9 @@ def read_sites(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if index is None:
         return spark.createDataFrame([], schema)
     current = bounded_broadcast(spark.read.schema(INDEX_SCHEMA).parquet(index))
-    rows = spark.read.schema(f"{schema}, run bigint").parquet(os.path.join(path, "runs"))
+    # Named one by one, the runs in use are picked before any file is listed or read.
+    runs = [r["run"] for r in current.select("run").distinct().collect()]
+    rows = spark.read.schema(f"{schema}, run bigint").parquet(os.path.join(path, "runs")).where(F.col("run").isin(runs))
     return rows.join(current, ["site_id", "run"], "left_semi").drop("run")
 
 

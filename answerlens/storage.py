@@ -82,6 +82,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` whose writing has finished, in order of their names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()) if fs.exists(hpath) else []
+    return [f for f in (os.path.join(path, n) for n in names) if path_exists(spark, os.path.join(f, "_SUCCESS"))]
+
+
 def latest_version(
     spark: SparkSession, path: str, prefix: str, below: int | None = None, finished: bool = False
 ) -> str | None:

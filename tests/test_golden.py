@@ -118,8 +118,11 @@ def test_extraction_job_rerun_is_idempotent(spark, scratch_dir, sf0001):
     quarantine = jobs.read_quarantine(spark, out)
     assert quarantine.count() == q.rejected_dump_rows(spark, sf0001).count()
     exports = os.path.join(out, "features_csv")
-    assert sorted(os.listdir(exports)) == ["run=1", "run=2"]
-    assert _rows(csv_export.read_features_csv(spark, os.path.join(exports, "run=2"))) == first
+    assert _rows(csv_export.read_features_csv(spark, exports)) == first
+    # A run over one site leaves the other sites' files alone.
+    csv_export.replace_features_csv(q.answer_features(spark, sf0001).where("site_id = 'monpho.com'").limit(1), exports)
+    left = csv_export.read_features_csv(spark, exports).groupBy(F.col("site_id") == "monpho.com").count().collect()
+    assert {tuple(r) for r in left} == {(True, 1), (False, sum(r[0] != "monpho.com" for r in first))}
 
 
 def test_attribute_names_match_in_their_exact_case(spark, scratch_dir):
