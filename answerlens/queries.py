@@ -19,7 +19,7 @@ from answerlens.operators import analytics, changes
 from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
 from answerlens.operators import grouped_models, holdout, model, stored
-from answerlens.plans import archive_jobs, jobs
+from answerlens.plans import answer_updates, archive_jobs, jobs
 from answerlens.sources import archives, csv_export, dumps, listing
 from answerlens.schemas import FeatureSpec
 from answerlens.storage import new_work_dir, stable
@@ -443,3 +443,11 @@ def stage_archives_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
     archive_jobs.stage_archives(spark, tables_dir, out_dir)
     archive_jobs.stage_archives(spark, tables_dir, out_dir)
     return archive_jobs.staged_members(spark, out_dir)
+
+
+def update_changed_answers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies all dumps in order to a feature table kept answer by answer; a second pass changes nothing."""
+    out_dir = out_dir or new_work_dir(spark, "answer-updates")
+    answer_updates.update_answers(spark, tables_dir, out_dir)
+    answer_updates.update_answers(spark, tables_dir, out_dir)
+    return answer_updates.read_answers(spark, out_dir)

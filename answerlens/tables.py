@@ -27,7 +27,8 @@ class DumpTables:
 
     ``sites`` restricts every raw read to the listed sites; ``reader``, a
     function of the entity name, replaces both sources. ``spec`` says which
-    votes and badges the feature table counts.
+    votes and badges the feature table counts; ``index`` which dumps are
+    read, by default each site's current ones.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class DumpTables:
         sites: DataFrame | None = None,
         reader=None,
         spec: FeatureSpec = ACCEPTANCE,
+        index: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -48,7 +50,7 @@ class DumpTables:
         self.spec = spec
         self.persist = persist and typed_dir is None and reader is None
         self._memo: dict[str, DataFrame] = {}
-        self._index: DataFrame | None = None
+        self._index = index
 
     def index(self) -> DataFrame:
         """Current dump of every site and entity, computed once for all scans."""
