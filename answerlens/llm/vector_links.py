@@ -14,8 +14,8 @@ pair of blocks, a few links that connect the same vectors leave a task, never
 all pairs. Identical vectors are compared once and counted as often as they occur.
 
 A vector links with nothing if it or its label is null, if it is zero, or if
-it holds a null, a non-finite value or another number of components than the
-first training vector. Rows repeating an id are vectors of their own that share its counts.
+it holds a null or a non-finite value. Only vectors with the same number of
+components are compared. Rows repeating an id are vectors of their own that share its counts.
 """
 
 from __future__ import annotations
@@ -162,6 +162,55 @@ def _pack(batches):
         yield block()
 
 
+def _different(vectors: DataFrame) -> DataFrame:
+    """Each different vector of a label once."""
+    return vectors.groupBy("label", "same").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    )
+
+
+def _links(vectors: DataFrame, least: float) -> DataFrame:
+    """``node, links, top`` of unit vectors of equal length with ``id, label, same, vector``."""
+    spark = vectors.sparkSession
+    sample = np.stack(vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(FIT_ROWS).toPandas()["vector"])
+    codes = spark.sparkContext.broadcast(Codes(sample, vectors.count()))
+    placed = _different(vectors).mapInPandas(
+        _encode(codes), "label string, node bigint, copies bigint, cell int, away double, vector binary"
+    )
+    # Salted, so that the rows of one label and cell are packed by several tasks.
+    blocks = saved(
+        placed.repartition("label", "cell", F.pmod(F.xxhash64("node"), F.lit(8)))
+        .sortWithinPartitions("label", "cell", "away")
+        .mapInPandas(
+            _pack, "label string, cell int, block bigint, radius double, ids binary, copies binary, vectors binary"
+        ),
+        "vector-blocks",
+    )
+    centres = codes.value.centres
+    gaps = np.sqrt(np.maximum(((centres[:, None] - centres[None]) ** 2).sum(axis=2), 0)) if len(centres) <= 512 else None
+    one = blocks.select("label", F.col("cell").alias("cell_a"), F.col("block").alias("block_a"), F.col("radius").alias("radius_a"))
+    two = blocks.select("label", F.col("cell").alias("cell_b"), F.col("block").alias("block_b"), F.col("radius").alias("radius_b"))
+    pairs = one.join(two, "label").where("block_a <= block_b")
+    reach = float(np.sqrt(2 - 2 * least)) + _SLACK
+
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, b: pd.Series, radii: pd.Series) -> pd.Series:
+        apart = gaps[a, b] if gaps is not None else np.sqrt(((centres[a] - centres[b]) ** 2).sum(axis=1))
+        return pd.Series(apart <= radii.to_numpy() + reach)
+
+    pairs = pairs.where(may_link("cell_a", "cell_b", F.col("radius_a") + F.col("radius_b")))
+    sides = [
+        blocks.select("label", *(F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "copies", "vectors"))) for s in "ab"
+    ]
+    met = (
+        pairs.select("label", "block_a", "block_b", "cell_b")
+        .repartition("block_a", "block_b")
+        .join(sides[0], ["label", "block_a"])
+        .join(sides[1], ["label", "block_b"])
+    )
+    return saved(met.mapInPandas(_compare(codes, least), "node bigint, links bigint, top bigint"), "vector-links")
+
+
 def vector_links(
     embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = COSINE
 ) -> DataFrame:
@@ -178,57 +227,22 @@ def vector_links(
     sound = F.col("label").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     units = rows.where(sound).withColumn("top", top).where("top > 0").withColumn("v", scaled)
     units = units.withColumn("norm", norm).select("id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("vector"))
-    units = saved(units.withColumn("same", F.sha2(F.concat_ws(",", "vector"), 256)), "unit-vectors")
-    first = units.orderBy(F.xxhash64("id"), "id").select("vector").limit(FIT_ROWS).toPandas()["vector"]
-    size = len(first.iloc[0]) if len(first) else 0
-    units = units.where(F.size("vector") == size)
-    different = units.groupBy("label", "same").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    # Lengths are told apart by label. Zeros make similar lengths equal, so that one pass compares them.
+    units = saved(
+        units.withColumn("size", F.size("vector")).select(
+            "id", "size", F.concat_ws(" ", "size", "label").alias("label"), "vector",
+            F.ceil(F.log2("size")).alias("width"), F.sha2(F.concat_ws(",", "vector"), 256).alias("same"),
+        ),
+        "unit-vectors",
     )
-    nothing = spark.createDataFrame([], "node bigint, links bigint, top bigint")
-    found = nothing
-    if size:
-        sample = np.stack([v for v in first if len(v) == size])
-        codes = spark.sparkContext.broadcast(Codes(sample, units.count()))
-        placed = different.mapInPandas(
-            _encode(codes), "label string, node bigint, copies bigint, cell int, away double, vector binary"
-        )
-        # Salted, so that the rows of one label and cell are packed by several tasks.
-        blocks = saved(
-            placed.repartition("label", "cell", F.pmod(F.xxhash64("node"), F.lit(8)))
-            .sortWithinPartitions("label", "cell", "away")
-            .mapInPandas(
-                _pack, "label string, cell int, block bigint, radius double, ids binary, copies binary, vectors binary"
-            ),
-            "vector-blocks",
-        )
-        centres = codes.value.centres
-        gaps = np.sqrt(np.maximum(((centres[:, None] - centres[None]) ** 2).sum(axis=2), 0)) if len(centres) <= 512 else None
-        one = blocks.select("label", F.col("cell").alias("cell_a"), F.col("block").alias("block_a"), F.col("radius").alias("radius_a"))
-        two = blocks.select("label", F.col("cell").alias("cell_b"), F.col("block").alias("block_b"), F.col("radius").alias("radius_b"))
-        pairs = one.join(two, "label").where("block_a <= block_b")
-        reach = float(np.sqrt(2 - 2 * least)) + _SLACK
-
-        @F.pandas_udf("boolean")
-        def may_link(a: pd.Series, b: pd.Series, radii: pd.Series) -> pd.Series:
-            apart = gaps[a, b] if gaps is not None else np.sqrt(((centres[a] - centres[b]) ** 2).sum(axis=1))
-            return pd.Series(apart <= radii.to_numpy() + reach)
-
-        pairs = pairs.where(may_link("cell_a", "cell_b", F.col("radius_a") + F.col("radius_b")))
-        sides = [
-            blocks.select("label", *(F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "copies", "vectors"))) for s in "ab"
-        ]
-        met = (
-            pairs.select("label", "block_a", "block_b", "cell_b")
-            .repartition("block_a", "block_b")
-            .join(sides[0], ["label", "block_a"])
-            .join(sides[1], ["label", "block_b"])
-        )
-        found = saved(met.mapInPandas(_compare(codes, least), "node bigint, links bigint, top bigint"), "vector-links")
+    found = spark.createDataFrame([], "node bigint, links bigint, top bigint")
+    for width, longest in sorted(units.groupBy("width").agg(F.max("size")).collect()):
+        padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.col("size")))
+        found = found.unionByName(_links(units.where(F.col("width") == width).withColumn("vector", padded), least))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("top").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     per_text = (
-        different.select("label", "same", "node", "copies")
+        _different(units).select("label", "same", "node", "copies")
         .join(counts, "node", "left")
         .join(components, "node", "left")
         .select("label", "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))

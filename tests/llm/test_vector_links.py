@@ -10,7 +10,7 @@ def brute_force(rows):
         if v is not None and label is not None and all(x is not None and np.isfinite(x) for x in v) and any(v):
             unit[i] = np.array(v, float) / np.linalg.norm(np.array(v, float))
     labels = {i: label for i, _, label in rows}
-    near = {i: [j for j in unit if j != i and i in unit and labels[i] == labels[j] and unit[i] @ unit[j] >= 0.93] for i in labels}
+    near = {i: [j for j in unit if j != i and i in unit and labels[i] == labels[j] and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.93] for i in labels}
     for start in sorted(labels):
         stack = [start]
         while stack:
@@ -31,6 +31,8 @@ def made_up_vectors(families, size, seed=0):
     rows += [(rows[0][0], rows[0][1])] * 7 + [(rows[0][0], 2), ([2 * x for x in rows[5][0]], rows[5][1])]
     rows += [(None, 1), ([], 1), ([0.0] * 16, 1), ([float("nan")] + [1.0] * 15, 1), ([None] + [1.0] * 15, 1)]
     rows += [(rows[1][0], None), ([float("inf")] + [0.0] * 15, 1), ([1e-30] * 16, 0), ([1e30] * 16, 0)]
+    # Vectors of other lengths, each with partners of its own length.
+    rows += [([*(rows[0][0] * 3)[:n], 0.01 * k], 1) for n in (2, 14, 15, 39) for k in range(4)]
     order = r.permutation(len(rows))
     return [(i, *rows[k]) for i, k in enumerate(order)]
 
