@@ -120,7 +120,8 @@ def predict(documents: DataFrame, model: tuple, text_col: str = "text") -> DataF
     def guess(texts: pd.Series) -> pd.DataFrame:
         langs, scores, out = shared.value[0], _scores(shared), []
         for text in texts:
-            words = _LETTERS.findall(text.lower()) if text else []
+            # Signs such as ½ or ² count as word characters, but are no letters.
+            words = _LETTERS.findall(text.lower()) if text and any(map(str.isalpha, text)) else []
             if not words or not langs:
                 out.append(("und", 0.0))
                 continue

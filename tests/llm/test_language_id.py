@@ -24,10 +24,10 @@ def test_held_out_texts_are_recognised(documents):
 
 def test_odd_texts_have_a_defined_result(documents):
     model = language_id.train(documents([*rows(), (None, None, None, None, None), (999, "x", None, "s", 1)]))
-    odd = [(1, None), (2, ""), (3, "12 -- 3_4!"), (4, "ba " * 60_000), (4, "中文"), (None, "TÜMßen")]
+    odd = [(1, None), (2, ""), (3, "12 -- 3_4!"), (5, "½ ² 3 ①"), (4, "ba " * 60_000), (4, "中文"), (None, "TÜMßen")]
     got = {r.text: r for r in language_id.predict(documents(odd), model).collect()}
-    assert [got[t].lang_pred for t in (None, "", odd[2][1])] == ["und"] * 3
-    assert got[odd[3][1]].lang_pred == "aa" and got["TÜMßen"].lang_pred == "bb"
+    assert [got[t].lang_pred for t in (None, "", odd[2][1], odd[3][1])] == ["und"] * 4
+    assert got[odd[4][1]].lang_pred == "aa" and got["TÜMßen"].lang_pred == "bb"
     assert got["中文"].lang_pred in {"aa", "bb", "cc"}
 
 
