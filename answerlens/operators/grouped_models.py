@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from answerlens.plans.joins import bounded_broadcast
 from answerlens.schemas import MODEL_FEATURES
 from answerlens.storage import saved
 
@@ -42,7 +43,7 @@ def standardised(rows: DataFrame, features=MODEL_FEATURES) -> DataFrame:
     )
     scaled = [F.coalesce((F.col(c) - F.col("_mean")[i]) / F.col("_sd")[i], F.lit(0.0)) for i, c in enumerate(features)]
     kept = [c for c in rows.columns if c not in features]
-    return rows.join(moments.where("_both"), "model").select(*kept, F.array(*scaled).alias("z"))
+    return rows.join(bounded_broadcast(moments.where("_both")), "model").select(*kept, F.array(*scaled).alias("z"))
 
 
 def _newton_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def fit_each(rows: DataFrame, inputs: int = len(MODEL_FEATURES)) -> DataFrame:
     fitted = []
     for _ in range(MAX_STEPS):
         sums = (
-            train.join(states.select("model", "beta"), "model")
+            train.join(bounded_broadcast(states.select("model", "beta")), "model")
             .mapInArrow(_newton_sums, "model string, sums array<double>")
             .groupBy("model")
             .agg(F.collect_list("sums").alias("sums"))
@@ -163,7 +164,7 @@ def auc_each(scored: DataFrame, *keys: str) -> DataFrame:
 def held_out_auc(rows: DataFrame, *keys: str, features=MODEL_FEATURES) -> DataFrame:
     """Fits each ``model`` of ``rows`` on its training rows; AUC on the test rows per model and ``keys``."""
     scaled = saved(standardised(rows, features), "model-rows")
-    scored = scaled.where("not is_train").join(fit_each(scaled, len(features)), "model")
+    scored = scaled.where("not is_train").join(bounded_broadcast(fit_each(scaled, len(features))), "model")
     return auc_each(scored.select("model", *keys, "label", probability().alias("probability")), "model", *keys)
 
 
