@@ -7,10 +7,12 @@ share one are candidates and are verified by a banded alignment of their
 shingles, which counts those that both hold in the same order.
 
 Identical texts are one text from the start. Members of a group of candidates
-are first told apart by small signatures that stay in the task; a text is
-passed on for verification with the most similar text of each family it could
-belong to. Pairs thus grow with the number of texts, not with the square of a
-family, however large, and no group is capped.
+are first told apart by small signatures, and only the most similar text before
+each one is passed on for verification, so that a family of any size needs few
+pairs. Texts that are likely partners but still in different classes then meet,
+most similar first and more of them each time, until every such pair has either
+joined one class or failed. No group is capped: large ones are split into blocks
+over many tasks, and members of a group's largest class are not compared again.
 
 Sketches of several shingles can miss short texts, which have few. Those are
 candidates as soon as they share one of their rarest shingles, as many of them
@@ -24,7 +26,7 @@ the same words. Repeated rows are copies of each other.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerlens.llm.components import connected_components
-from answerlens.llm.words import mixed, shingles, word_hashes
+from answerlens.llm.words import mixed, run_starts, shingles, word_hashes
 from answerlens.storage import saved
 
 SHINGLE = 5
@@ -45,17 +47,22 @@ KEPT = 6
 SHORT = 30
 #: Bytes of a signature.
 RANGES = 128
+#: Members of a group of candidates that one task compares others with.
+BLOCK = 8192
 _SEEDS = np.random.default_rng(4).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64)
 
 
+def _places(ordered: np.ndarray) -> np.ndarray:
+    """For each of some ordered values, how many equal ones come before it."""
+    at = np.arange(len(ordered))
+    return at - np.maximum.accumulate(np.where(run_starts(ordered), at, 0))
+
+
 def occurrences(found: np.ndarray) -> np.ndarray:
     """Shingle hashes changed by how often the same one came before, so that all differ."""
     order = np.argsort(found, kind="stable")
-    ordered = found[order]
-    at = np.arange(len(found))
-    new = np.r_[True, ordered[1:] != ordered[:-1]][: len(found)]
     nth = np.empty(len(found), np.uint64)
-    nth[order] = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    nth[order] = _places(found[order]).astype(np.uint64)
     return found + nth * np.uint64(0xA24BAED4963EE407)
 
 
@@ -110,33 +117,43 @@ def _rarest_shingles(sketches: DataFrame) -> DataFrame:
     return held.select("doc", F.lit(SKETCHES).alias("nth"), F.explode(rarest.getField("key")).alias("key"))
 
 
-def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs within groups that come one after the other, the most shared texts first."""
-    group, size = None, 0
-    docs, families, signs = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RANGES), np.uint8)
-    for batch in batches:
-        pairs = []
-        for nth, key, doc, sign in zip(batch["nth"], batch["key"], batch["doc"], batch["signature"], strict=True):
-            if (nth, key) != group:
-                group, size = (nth, key), 0
-            own = np.frombuffer(sign, np.uint8)
-            unlike = (signs[:size] != own).sum(axis=1)
-            filled = ((signs[:size] > 0) | (own > 0)).sum(axis=1)
-            # Four standard deviations beyond what texts of the least similarity differ by.
-            near = np.flatnonzero(unlike <= (1 - SIMILARITY) * filled + 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * filled))
-            near = near[np.argsort(unlike[near] / np.maximum(filled[near], 1), kind="stable")]
-            joined, best = np.unique(families[near], return_index=True)
-            pairs += [(max(doc, other), min(doc, other)) for other in docs[near[best]].tolist()]
-            if size == len(docs):
-                more = max(64, size)
-                docs, families = (np.append(x, np.zeros(more, np.int64)) for x in (docs, families))
-                signs = np.concatenate((signs, np.zeros((more, RANGES), np.uint8)))
-            family = int(joined[0]) if len(joined) else size
-            if len(joined) > 1:
-                families[:size][np.isin(families[:size], joined)] = family
-            docs[size], families[size], signs[size] = doc, family, own
-            size += 1
-        yield pd.DataFrame(pairs, columns=["a", "b"])
+def _likely_pairs(tries: int, apart: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs each asking text of a block with the ``tries`` most similar texts held before it.
+
+    With ``apart``, these are as many of each other class, and none of its own.
+    ``more`` marks pairs after which further ones may have been left out.
+    """
+
+    def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, size = None, 0
+        docs, classes, signs = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RANGES), np.uint8)
+        for batch in batches:
+            pairs = []
+            columns = (batch[c] for c in ("nth", "key", "block", "doc", "class", "signature", "asks", "held"))
+            for nth, key, part, doc, own_class, sign, asks, held in zip(*columns, strict=True):
+                if (nth, key, part) != block:
+                    block, size = (nth, key, part), 0
+                own = np.frombuffer(sign, np.uint8)
+                if asks:
+                    unlike = (signs[:size] != own).sum(axis=1)
+                    filled = ((signs[:size] > 0) | (own > 0)).sum(axis=1)
+                    # Four standard deviations beyond what texts of the least similarity differ by.
+                    likely = unlike <= (1 - SIMILARITY) * filled + 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * filled)
+                    near = np.flatnonzero(likely & (classes[:size] != own_class) if apart else likely)
+                    near = near[np.lexsort((unlike[near] / np.maximum(filled[near], 1), classes[near]))]
+                    place = _places(classes[near])
+                    for other, at in zip(docs[near[place < tries]].tolist(), place[place < tries].tolist(), strict=True):
+                        pairs.append((max(doc, other), min(doc, other), at + 1 == tries))
+                if held:
+                    if size == len(docs):
+                        more = max(64, size)
+                        docs, classes = (np.append(x, np.zeros(more, np.int64)) for x in (docs, classes))
+                        signs = np.concatenate((signs, np.zeros((more, RANGES), np.uint8)))
+                    docs[size], classes[size], signs[size] = doc, own_class, own
+                    size += 1
+            yield pd.DataFrame(pairs, columns=["a", "b", "more"])
+
+    return pairs_of
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -175,21 +192,32 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["a", "b", "similarity"])
 
 
-def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Verified links ``a, b, similarity`` between different texts that join all near-duplicate families."""
-    keyed = sketches.select("doc", F.posexplode("keys").alias("nth", "key")).unionByName(_rarest_shingles(sketches))
-    keyed = saved(keyed, "duplicate-keys")
-    shared = keyed.groupBy("nth", "key").agg(F.count("*").alias("n")).where("n > 1")
-    groups = saved(keyed.join(shared, ["nth", "key"]), "duplicate-groups")
-    weights = groups.groupBy("doc").agg(F.sum("n").alias("weight")).join(sketches.select("doc", "signature"), "doc")
-    pairs = (
-        groups.join(weights, "doc")
-        .repartition("nth", "key")
-        .sortWithinPartitions("nth", "key", F.desc("weight"), "doc")
-        .select("nth", "key", "doc", "signature")
-        .mapInPandas(_likely_pairs, "a bigint, b bigint")
+def _first_blocks(groups: DataFrame) -> DataFrame:
+    """All members of each group in one block; those of a large group in one of each of two ways to split it."""
+    parts = F.ceil(F.col("n") / BLOCK)
+    split = F.array(F.pmod(F.xxhash64("doc"), parts), parts + F.pmod(F.xxhash64("doc", F.lit(1)), parts))
+    block = F.explode(F.when(parts > 1, split).otherwise(F.array(F.lit(0).cast("bigint"))))
+    return groups.select("nth", "key", block.alias("block"), "doc", F.lit(0).cast("bigint").alias("class"), F.lit(True).alias("asks"), F.lit(True).alias("held"))
+
+
+def _open_blocks(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups of several classes: members outside the largest class ask in every block, all are held in one."""
+    known = classes.select(F.col("node").alias("doc"), "component")
+    classed = groups.join(known, "doc", "left").select("nth", "key", "n", "doc", F.coalesce("component", "doc").alias("class"))
+    sizes = classed.groupBy("nth", "key", "class").agg(F.count("*").alias("size"))
+    mixed_groups = sizes.groupBy("nth", "key").agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("kinds"))
+    members = classed.join(mixed_groups.where("kinds > 1"), ["nth", "key"])
+    parts = F.ceil(F.col("n") / BLOCK)
+    held = members.withColumn("block", F.pmod(F.xxhash64("doc"), parts))
+    asking = members.where("class != largest.class").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    columns = ["nth", "key", "block", "doc", "class"]
+    return held.select(*columns, F.lit(False).alias("asks"), F.lit(True).alias("held")).unionByName(
+        asking.select(*columns, F.lit(True).alias("asks"), F.lit(False).alias("held"))
     )
-    pairs = saved(pairs.distinct(), "duplicate-pairs")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` that are similar enough, with their similarity."""
     asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
     texts = saved(texts.join(asked, "doc"), "duplicate-texts")
     return (
@@ -201,6 +229,37 @@ def near_duplicate_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``node, component`` of different texts that verified links join; texts without a link are not listed."""
+    keyed = sketches.select("doc", F.posexplode("keys").alias("nth", "key")).unionByName(_rarest_shingles(sketches))
+    keyed = saved(keyed, "duplicate-keys")
+    shared = keyed.groupBy("nth", "key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = saved(keyed.join(shared, ["nth", "key"]), "duplicate-groups")
+    weights = groups.groupBy("doc").agg(F.sum("n").alias("weight"))
+    weights = saved(weights.join(sketches.select("doc", "signature"), "doc"), "duplicate-signatures")
+
+    tries, blocks, tried, links = 1, _first_blocks(groups), None, None
+    while True:
+        pairs = (
+            blocks.join(weights, "doc")
+            .repartition("nth", "key", "block")
+            .sortWithinPartitions("nth", "key", "block", "asks", F.desc("weight"), "doc")
+            .drop("weight")
+            .mapInPandas(_likely_pairs(tries, apart=tried is not None), "a bigint, b bigint, more boolean")
+        )
+        pairs = saved(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "duplicate-pairs")
+        new = pairs.select("a", "b")
+        if tried is not None:
+            new = saved(new.join(tried, ["a", "b"], "left_anti"), "duplicate-pairs")
+        found = saved(_verified(new, texts), "duplicate-links")
+        links = found if links is None else links.unionByName(found)
+        tried = new if tried is None else tried.unionByName(new)
+        classes = connected_components(links)
+        if pairs.where("more").isEmpty():
+            return classes
+        tries, blocks = tries * 8, _open_blocks(groups, classes)
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its near-duplicate class: ``class_id`` (smallest id in it) and ``keep`` for that one."""
     docs = documents.select(
@@ -209,8 +268,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, keys array<bigint>, short array<bigint>, signature binary"), "sketches")
     same = sketches.groupBy("same").agg(F.min(F.struct("doc", "keys", "short", "signature")).alias("first"))
     firsts = saved(same.select("first.*"), "different-texts")
-    links = near_duplicate_links(docs, firsts)
-    classes = connected_components(links)
+    classes = near_duplicate_classes(docs, firsts)
     members = sketches.select("doc", "same").join(same.select("same", F.col("first.doc").alias("node")), "same")
     class_id = F.coalesce("component", "node")
     return members.join(classes, "node", "left").select(

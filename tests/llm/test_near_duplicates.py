@@ -70,6 +70,36 @@ def test_short_texts_equal_comparing_all_pairs(documents):
     assert got == plain_classes(rows)
 
 
+def edited_families(families, members):
+    """Texts whose copies differ from each other by about a fifth of their shingles."""
+    r = random.Random(23)
+    rows = []
+    for family in range(families):
+        base = [f"w{family}x{i}" for i in range(r.randrange(60, 400))]
+        for _ in range(members):
+            copy = list(base)
+            for at in r.sample(range(len(base)), round(len(base) / 90)):
+                copy[at] = f"e{r.random()}"
+            rows.append(" ".join(copy))
+    r.shuffle(rows)
+    return list(enumerate(rows))
+
+
+def test_families_near_the_least_similarity_equal_comparing_all_pairs(documents):
+    rows = edited_families(40, 12)
+    got = {x.doc_id: x.class_id for x in nd.near_duplicates(documents(rows)).collect()}
+    want = plain_classes(rows)
+    assert len(set(want.values())) > 60
+    assert got == want
+
+
+def test_large_groups_are_split_into_blocks(documents, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 8)
+    rows = edited_families(3, 70)
+    got = {x.doc_id: x.class_id for x in nd.near_duplicates(documents(rows)).collect()}
+    assert got == plain_classes(rows)
+
+
 def test_exactly_the_least_similarity_is_enough():
     a, b = nd.np.arange(31, dtype=nd.np.uint64), nd.np.arange(3, 35, dtype=nd.np.uint64)
     assert nd.aligned_similarity(a, b) == 28 / 35 == nd.SIMILARITY
