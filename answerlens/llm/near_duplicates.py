@@ -257,7 +257,7 @@ def near_duplicate_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
         classes = connected_components(links)
         if pairs.where("more").isEmpty():
             return classes
-        tries, blocks = tries * 8, _open_blocks(groups, classes)
+        tries, blocks = tries * 32, _open_blocks(groups, classes)
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
