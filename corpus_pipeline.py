@@ -16,6 +16,9 @@ from answerlens.llm.queries import TOKENIZER
 from answerlens.llm.tokens import tokenizer_file
 from answerlens.storage import new_work_dir
 
+#: Benchmark items of fewer words occur in ordinary text by chance and get no document dropped.
+LEAST_ITEM_WORDS = 5
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents unlike those labelled as good and not toxic."""
@@ -30,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold benchmark questions."""
+    """Drops documents that hold benchmark questions of at least ``LEAST_ITEM_WORDS`` words."""
     benchmark = spark.read.parquet(os.path.join(tables_dir, "benchmark.parquet"))
-    return decontamination.leaked_items(docs, benchmark).where("size(leaked_items) = 0").select(docs.columns)
+    long_enough = benchmark.where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_ITEM_WORDS)
+    return decontamination.leaked_items(docs, long_enough).where("size(leaked_items) = 0").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
