@@ -7,6 +7,7 @@ in plain joins and aggregates, as an independent check of the Spark plans.
 
 from __future__ import annotations
 
+from answerlens.schemas import MODEL_FEATURES
 from answerlens.sources.dump_sql import BADGES_CTE, COMMENTS_CTE, LINKS_CTE, POSTS_CTE, USERS_CTE, VOTES_CTE
 
 ALL_SCANS = f"{POSTS_CTE}, {USERS_CTE}, {COMMENTS_CTE}, {VOTES_CTE}, {BADGES_CTE}, {LINKS_CTE}"
@@ -129,6 +130,14 @@ SELECT site_id, AnswerId, Score, ViewCount, BodyLength, CommentCount, FavoriteCo
   coalesce(Explainer, 0) AS Explainer, coalesce(Refiner, 0) AS Refiner, coalesce(Nice_Question, 0) AS Nice_Question
 FROM answer_features"""
 
+_PROFILES = " UNION ALL ".join(
+    f"""SELECT site_id, '{c}' AS feature, count(*) AS n, avg({c}::DOUBLE) AS mean,
+  CASE WHEN count(*) > 1 AND min({c}) = max({c}) THEN 0.0::DOUBLE ELSE stddev_samp({c}::DOUBLE) END AS sd
+FROM model_input GROUP BY site_id"""
+    for c in MODEL_FEATURES
+)
+SITE_INPUT_PROFILE_SQL = f"WITH model_input AS ({MODEL_INPUT_SQL}) {_PROFILES}"
+
 PREVIEW_FEATURES_SQL = f"""{_WITH}
 SELECT * FROM answer_features
 ORDER BY site_id COLLATE "C" ASC NULLS FIRST, AnswerId ASC NULLS FIRST, Score ASC NULLS FIRST,

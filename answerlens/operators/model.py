@@ -64,6 +64,7 @@ def prepared(
         "label",
         split_flag(seed, fraction).alias("is_train"),
         *[F.col(c).cast("double").alias(c) for c in spec.input_columns],
+        *spec.carried,
     )
 
 
@@ -150,6 +151,19 @@ def fit_acceptance_model(
     return model
 
 
+def spread_and_information(scored: DataFrame, inputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of products of the scaled inputs (intercept first), and the model's observed information matrix."""
+    p = vector_to_array("probability")[1]
+    x = [F.lit(1.0), *(vector_to_array("scaled")[i] for i in range(inputs))]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    sums = scored.agg(*(F.sum(x[i] * x[j] * w) for w in (F.lit(1.0), p * (1 - p)) for i, j in pairs)).first()
+    spread, information = np.zeros((len(x), len(x))), np.zeros((len(x), len(x)))
+    for n, (i, j) in enumerate(pairs):
+        spread[i, j] = spread[j, i] = sums[n]
+        information[i, j] = information[j, i] = sums[len(pairs) + n]
+    return spread, information
+
+
 def _check_separation(model: PipelineModel, train: DataFrame) -> None:
     scored = model.transform(train)
     margin = vector_to_array("rawPrediction")[1]
@@ -162,14 +176,7 @@ def _check_separation(model: PipelineModel, train: DataFrame) -> None:
     # Some inputs may separate part of the rows (say, be nonzero for accepted
     # answers only). Then the rows that tell about a direction are all certain:
     # their mean p * (1 - p) along it vanishes. Constant inputs tell nothing.
-    p = vector_to_array("probability")[1]
-    x = [F.lit(1.0), *(vector_to_array("scaled")[i] for i in range(model.stages[-1].numFeatures))]
-    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
-    sums = scored.agg(*(F.sum(x[i] * x[j] * w) for w in (F.lit(1.0), p * (1 - p)) for i, j in pairs)).first()
-    spread, information = np.zeros((len(x), len(x))), np.zeros((len(x), len(x)))
-    for n, (i, j) in enumerate(pairs):
-        spread[i, j] = spread[j, i] = sums[n]
-        information[i, j] = information[j, i] = sums[len(pairs) + n]
+    spread, information = spread_and_information(scored, model.stages[-1].numFeatures)
     sizes, directions = np.linalg.eigh(spread)
     told = directions[:, sizes > 1e-9 * sizes.max()] / np.sqrt(sizes[sizes > 1e-9 * sizes.max()])
     if np.linalg.eigvalsh(told.T @ information @ told).min() < 1e-6:

@@ -18,7 +18,7 @@ from answerlens.operators import aggregates as agg
 from answerlens.operators import analytics, changes
 from answerlens.operators import answers as answer_ops
 from answerlens.operators import features as feat
-from answerlens.operators import grouped_models, holdout, model, stored
+from answerlens.operators import duplicates, grouped_models, holdout, importance, model, posting_time, rankings, stored
 from answerlens.plans import answer_updates, archive_jobs, jobs
 from answerlens.sources import archives, csv_export, dumps, listing
 from answerlens.schemas import FeatureSpec
@@ -302,11 +302,49 @@ def site_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped_models.site_models(_model_rows(spark, tables_dir))
 
 
+def _dated_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spec = FeatureSpec(carried=("ParentId", "AnswerCreationDate"))
+    return feat.model_input(DumpTables(spark, tables_dir, spec=spec).answer_features())
+
+
 def holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's test AUC with answers, whole questions or the latest answers held out."""
-    spec = FeatureSpec(carried=("ParentId", "AnswerCreationDate"))
-    features = DumpTables(spark, tables_dir, spec=spec).answer_features()
-    return holdout.holdout_comparison(feat.model_input(features))
+    return holdout.holdout_comparison(_dated_model_input(spark, tables_dir))
+
+
+def best_answer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the accepted answer comes first when ranked by the model, by score or by age."""
+    return rankings.best_answer_ranking(_dated_model_input(spark, tables_dir))
+
+
+def predict_pending_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to questions that still lack an accepted one, most promising first."""
+    spec = FeatureSpec(carried=("ParentId",))
+    t = DumpTables(spark, tables_dir, spec=spec)
+    rows = stable(model.prepared(feat.model_input(t.answer_features()), spec=spec))
+    return rankings.pending_answers(rows, t.open_questions())
+
+
+def input_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How certain each coefficient is, and the AUC without that input."""
+    return importance.input_importance(_model_rows(spark, tables_dir))
+
+
+def site_input_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of each model input per site, to see whether sites can share a model."""
+    return importance.site_input_profile(model_input(spark, tables_dir))
+
+
+def features_at_posting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per answer, what was known when it was posted."""
+    t = _tables(spark, tables_dir)
+    votes, badges = t.scan_with("vote", posting_time.VOTE_DATE), t.scan_with("badge", posting_time.BADGE_DATE)
+    return posting_time.features_at_posting(t.post_facts(), t.users, votes, badges)
+
+
+def posting_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients and AUC of a model without hindsight, tested on the latest answers."""
+    return posting_time.posting_time_model(features_at_posting(spark, tables_dir))
 
 
 #: What goes with an upvoted answer: its length and delay, and how experienced its author is.
@@ -411,6 +449,12 @@ def streaming_answer_features(spark: SparkSession, tables_dir: str, out_dir: str
     return streams.read_stream_features(spark, out_dir)
 
 
+def answers_from_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best accepted answer among the duplicates of each question without one."""
+    t = _tables(spark, tables_dir)
+    return duplicates.answers_from_duplicates(t.post_facts(), t.votes, t.scan_with("postlink", *duplicates.LINK_ENDS))
+
+
 # Data-quality reports on the label inputs.
 
 def badge_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,6 +481,11 @@ def features_from_archives(spark: SparkSession, tables_dir: str, out_dir: str |
     return archive_jobs.features_from_archives(spark, tables_dir, out_dir or new_work_dir(spark, "archive-features"))
 
 
+def unseen_sites_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the model does on downloaded sites that it never saw."""
+    return archive_jobs.unseen_sites_report(spark, tables_dir, out_dir or new_work_dir(spark, "unseen-sites"))
+
+
 def stage_archives_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stages archives as they land, restarts once, and reports what is stored."""
     out_dir = out_dir or new_work_dir(spark, "staged-archives")

@@ -8,7 +8,7 @@ attributes outside the spec can never reject a row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 INT = "int"
@@ -46,6 +46,10 @@ class EntitySpec:
     def columns(self) -> list[str]:
         return [f.column for f in self.fields]
 
+    def reading(self, *more: Field) -> EntitySpec:
+        """The same entity with further attributes read."""
+        return replace(self, fields=(*self.fields, *more))
+
 
 # Row lines are indented by exactly two spaces; anything else is not a row.
 ROW_PREFIX = "  <row "

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from answerlens.functions.columns import epoch_millis_sql, int_sql, present_sql, quote, sql_string, word_count_sql
 from answerlens.plans.joins import bounded_broadcast
-from answerlens.schemas import DATE, ENTITIES, INT, ROW_PREFIX, TEXT, WORDS, EntitySpec
+from answerlens.schemas import DATE, ENTITIES, INT, ROW_PREFIX, TEXT, WORDS, EntitySpec, Field
 
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {
@@ -218,18 +218,20 @@ def parsed_current_rows(
     entity: str,
     sites: DataFrame | None = None,
     index: DataFrame | None = None,
+    more: tuple[Field, ...] = (),
 ) -> DataFrame:
     """Row lines of the current dumps of one entity, parsed (valid and rejected).
 
     ``sites`` optionally restricts the read to some sites (for incremental
-    refreshes); ``index`` is a ``current_dump_index`` to reuse.
+    refreshes); ``index`` is a ``current_dump_index`` to reuse; ``more`` are
+    attributes to read beside the usual ones.
     """
     raw = read_dump_table(spark, tables_dir, entity)
     rows = only_sites(raw, sites)
     if index is None:
         index = current_dump_index(spark, tables_dir, (entity,))
     lines = current_lines(rows, entity, index).where(is_row_line(F.col("line")))
-    return parse_rows(spread(lines, raw), ENTITIES[entity])
+    return parse_rows(spread(lines, raw), ENTITIES[entity].reading(*more))
 
 
 _SQL_TYPES = {INT: "int", DATE: "bigint", TEXT: "string", WORDS: "int"}
@@ -252,10 +254,11 @@ def scan_entity(
     entity: str,
     sites: DataFrame | None = None,
     index: DataFrame | None = None,
+    more: tuple[Field, ...] = (),
 ) -> DataFrame:
     """Typed, validated rows of one entity over every site's current dump."""
-    spec = ENTITIES[entity]
-    return typed_rows(parsed_current_rows(spark, tables_dir, entity, sites, index), spec)
+    parsed = parsed_current_rows(spark, tables_dir, entity, sites, index, more)
+    return typed_rows(parsed, ENTITIES[entity].reading(*more))
 
 
 def scan_posts(spark, tables_dir):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answerlens.operators import answers as answer_ops
 from answerlens.operators.features import answer_side, attach_profiles, user_profiles
-from answerlens.schemas import ACCEPTANCE, ENTITIES, FeatureSpec
+from answerlens.schemas import ACCEPTANCE, ENTITIES, FeatureSpec, Field
 from answerlens.site_tables import read_sites
 from answerlens.sources import dumps
 
@@ -76,6 +76,10 @@ class DumpTables:
     def scan(self, entity: str) -> DataFrame:
         return self._keep(entity, lambda: self._read(entity))
 
+    def scan_with(self, entity: str, *more: Field) -> DataFrame:
+        """Typed rows of an entity in the raw dumps with further attributes, such as dates or the other end of a link."""
+        return dumps.scan_entity(self.spark, self.tables_dir, entity, self.sites, self.index(), more)
+
     @property
     def posts(self) -> DataFrame:
         return self.scan("post")
