@@ -9,10 +9,11 @@ shingles, which counts those that both hold in the same order.
 Identical texts are one text from the start. Members of a group of candidates
 are first told apart by small signatures, and only the most similar text before
 each one is passed on for verification, so that a family of any size needs few
-pairs. Texts that are likely partners but still in different classes then meet,
-most similar first and more of them each time, until every such pair has either
-joined one class or failed. No group is capped: large ones are split into blocks
-over many tasks, and members of a group's largest class are not compared again.
+pairs. Groups that still hold several classes then compare all likely partners
+of different classes, inside the task that holds the group: only links that join
+two classes leave it, never the pairs that failed. No group is capped: large ones
+are split into blocks over many tasks, and members of a group's largest class are
+not compared with each other again.
 
 Sketches of several shingles can miss short texts, which have few. Those are
 candidates as soon as they share one of their rarest shingles, as many of them
@@ -26,7 +27,7 @@ the same words. Repeated rows are copies of each other.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,8 @@ SHORT = 30
 RANGES = 128
 #: Members of a group of candidates that one task compares others with.
 BLOCK = 8192
+#: Shingles that one task holds of them at most, unless a single text has more.
+BLOCK_SHINGLES = 4_000_000
 _SEEDS = np.random.default_rng(4).integers(1, 2**63, (SKETCHES, 1), dtype=np.uint64)
 
 
@@ -102,58 +105,51 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = shingles(words)
             # A similar partner of a short text may be that much longer.
             short = occurrences(found if len(found) <= SHORT / SIMILARITY else found[:0]).view(np.int64)
-            rows.append((doc, xxhash.xxh3_128_digest(words.tobytes()), order_sketches(found), short, signature(found).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc", "same", "keys", "short", "signature"])
+            rows.append((doc, xxhash.xxh3_128_digest(words.tobytes()), len(found), order_sketches(found), short, signature(found).tobytes()))
+        yield pd.DataFrame(rows, columns=["doc", "same", "size", "keys", "short", "signature"])
 
 
 def _rarest_shingles(sketches: DataFrame) -> DataFrame:
-    """``doc, nth, key``: the rarest shingles of short texts, of which similar texts share at least one."""
-    each = sketches.select("doc", F.size("short").alias("size"), F.explode("short").alias("key"))
+    """``doc, size, nth, key``: the rarest shingles of short texts, of which similar texts share at least one."""
+    each = sketches.select("doc", "size", F.explode("short").alias("key"))
     shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     held = each.join(shared, "key").groupBy("doc", "size").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("held"))
     # One more than a similar text may lack; those that no other text has come first and need no look.
     needed = F.floor((1 - SIMILARITY) * F.col("size") + 1e-9) + 1 - (F.col("size") - F.size("held"))
     rarest = F.slice("held", F.lit(1), F.greatest(needed, F.lit(0)).cast("int"))
-    return held.select("doc", F.lit(SKETCHES).alias("nth"), F.explode(rarest.getField("key")).alias("key"))
+    return held.select("doc", "size", F.lit(SKETCHES).alias("nth"), F.explode(rarest.getField("key")).alias("key"))
 
 
-def _likely_pairs(tries: int, apart: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs each asking text of a block with the ``tries`` most similar texts held before it.
+def _likely(signs: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which signatures may belong to texts similar to that of ``own``, and how unlike each is."""
+    unlike = (signs != own).sum(axis=1)
+    filled = ((signs > 0) | (own > 0)).sum(axis=1)
+    # Four standard deviations beyond what texts of the least similarity differ by.
+    likely = unlike <= (1 - SIMILARITY) * filled + 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * filled)
+    return likely, unlike / np.maximum(filled, 1)
 
-    With ``apart``, these are as many of each other class, and none of its own.
-    ``more`` marks pairs after which further ones may have been left out.
-    """
 
-    def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, size = None, 0
-        docs, classes, signs = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RANGES), np.uint8)
-        for batch in batches:
-            pairs = []
-            columns = (batch[c] for c in ("nth", "key", "block", "doc", "class", "signature", "asks", "held"))
-            for nth, key, part, doc, own_class, sign, asks, held in zip(*columns, strict=True):
-                if (nth, key, part) != block:
-                    block, size = (nth, key, part), 0
-                own = np.frombuffer(sign, np.uint8)
-                if asks:
-                    unlike = (signs[:size] != own).sum(axis=1)
-                    filled = ((signs[:size] > 0) | (own > 0)).sum(axis=1)
-                    # Four standard deviations beyond what texts of the least similarity differ by.
-                    likely = unlike <= (1 - SIMILARITY) * filled + 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * filled)
-                    near = np.flatnonzero(likely & (classes[:size] != own_class) if apart else likely)
-                    near = near[np.lexsort((unlike[near] / np.maximum(filled[near], 1), classes[near]))]
-                    place = _places(classes[near])
-                    for other, at in zip(docs[near[place < tries]].tolist(), place[place < tries].tolist(), strict=True):
-                        pairs.append((max(doc, other), min(doc, other), at + 1 == tries))
-                if held:
-                    if size == len(docs):
-                        more = max(64, size)
-                        docs, classes = (np.append(x, np.zeros(more, np.int64)) for x in (docs, classes))
-                        signs = np.concatenate((signs, np.zeros((more, RANGES), np.uint8)))
-                    docs[size], classes[size], signs[size] = doc, own_class, own
-                    size += 1
-            yield pd.DataFrame(pairs, columns=["a", "b", "more"])
-
-    return pairs_of
+def _most_likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs each text of a block with the most similar one before it."""
+    block, size = None, 0
+    docs, signs = np.empty(0, np.int64), np.empty((0, RANGES), np.uint8)
+    for batch in batches:
+        pairs = []
+        for nth, key, part, doc, sign in zip(*(batch[c] for c in ("nth", "key", "block", "doc", "signature")), strict=True):
+            if (nth, key, part) != block:
+                block, size = (nth, key, part), 0
+            own = np.frombuffer(sign, np.uint8)
+            likely, unlike = _likely(signs[:size], own)
+            if likely.any():
+                other = int(docs[np.where(likely, unlike, np.inf).argmin()])
+                pairs.append((max(doc, other), min(doc, other)))
+            if size == len(docs):
+                more = max(64, size)
+                docs = np.append(docs, np.zeros(more, np.int64))
+                signs = np.concatenate((signs, np.zeros((more, RANGES), np.uint8)))
+            docs[size], signs[size] = doc, own
+            size += 1
+        yield pd.DataFrame(pairs, columns=["a", "b"])
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -192,28 +188,94 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["a", "b", "similarity"])
 
 
+class _Held:
+    """Texts of one block that others are compared with, and the classes they are in so far."""
+
+    def __init__(self) -> None:
+        self.docs: list[int] = []
+        self.found: list[np.ndarray] = []
+        self.signs: list[np.ndarray] = []
+        self.classes: list[int] | np.ndarray = []
+        self.joined: dict[int, int] = {}
+
+    def add(self, doc: int, own_class: int, sign: np.ndarray, found: np.ndarray) -> None:
+        self.docs.append(doc)
+        self.found.append(found)
+        self.signs.append(sign)
+        self.classes.append(own_class)
+
+    def links(self, doc: int, own_class: int, sign: np.ndarray, found: np.ndarray) -> Iterator[tuple[int, int]]:
+        """One link of ``doc`` to each other class that holds a similar text; these classes are one from then on."""
+        if isinstance(self.signs, list):
+            self.signs, self.classes = np.array(self.signs), np.array(self.classes)
+        own = self.joined.get(own_class, own_class)
+        others = np.flatnonzero(self.classes != own)
+        if not len(others) or not len(found):
+            return
+        likely, unlike = _likely(self.signs[others], sign)
+        near = others[likely][np.argsort(unlike[likely], kind="stable")]
+        if not len(near):
+            return
+        # Shared shingles of all of them at once: only texts that share enough need an alignment.
+        ordered, sizes = np.sort(found), np.array([len(self.found[i]) for i in near])
+        every = np.concatenate([self.found[i] for i in near])
+        shared = np.r_[0, np.cumsum(ordered[np.minimum(np.searchsorted(ordered, every), len(ordered) - 1)] == every)]
+        ends = np.cumsum(sizes)
+        shared = shared[ends] - shared[ends - sizes]
+        for i in near[shared >= SIMILARITY * (sizes + len(found) - shared) - 1e-6]:
+            if self.classes[i] != own and aligned_similarity(found, self.found[i]) >= SIMILARITY:
+                yield max(doc, self.docs[i]), min(doc, self.docs[i])
+                old = int(self.classes[i])
+                self.classes[self.classes == old] = own
+                self.joined.update({c: own for c, now in self.joined.items() if now == old})
+                self.joined[old] = own
+
+
+def _joining_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that join the classes of a block: fewer than it has classes, however many pairs are compared."""
+    block, held = None, _Held()
+    for batch in batches:
+        links = []
+        columns = (batch[c] for c in ("nth", "key", "block", "doc", "class", "signature", "found", "asks"))
+        for nth, key, part, doc, own_class, sign, found, asks in zip(*columns, strict=True):
+            if (nth, key, part) != block:
+                block, held = (nth, key, part), _Held()
+            text = doc, own_class, np.frombuffer(sign, np.uint8), np.frombuffer(found, np.uint64)
+            if asks:
+                links.extend(held.links(*text))
+            else:
+                held.add(*text)
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+
+def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [occurrences(shingles(word_hashes(text))).tobytes() for text in batch["text"]]
+        yield pd.DataFrame({"doc": batch["doc"], "found": found})
+
+
 def _first_blocks(groups: DataFrame) -> DataFrame:
     """All members of each group in one block; those of a large group in one of each of two ways to split it."""
     parts = F.ceil(F.col("n") / BLOCK)
     split = F.array(F.pmod(F.xxhash64("doc"), parts), parts + F.pmod(F.xxhash64("doc", F.lit(1)), parts))
     block = F.explode(F.when(parts > 1, split).otherwise(F.array(F.lit(0).cast("bigint"))))
-    return groups.select("nth", "key", block.alias("block"), "doc", F.lit(0).cast("bigint").alias("class"), F.lit(True).alias("asks"), F.lit(True).alias("held"))
+    return groups.select("nth", "key", block.alias("block"), "doc")
 
 
 def _open_blocks(groups: DataFrame, classes: DataFrame) -> DataFrame:
     """Groups of several classes: members outside the largest class ask in every block, all are held in one."""
     known = classes.select(F.col("node").alias("doc"), "component")
-    classed = groups.join(known, "doc", "left").select("nth", "key", "n", "doc", F.coalesce("component", "doc").alias("class"))
-    sizes = classed.groupBy("nth", "key", "class").agg(F.count("*").alias("size"))
-    mixed_groups = sizes.groupBy("nth", "key").agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("kinds"))
-    members = classed.join(mixed_groups.where("kinds > 1"), ["nth", "key"])
-    parts = F.ceil(F.col("n") / BLOCK)
-    held = members.withColumn("block", F.pmod(F.xxhash64("doc"), parts))
-    asking = members.where("class != largest.class").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
-    columns = ["nth", "key", "block", "doc", "class"]
-    return held.select(*columns, F.lit(False).alias("asks"), F.lit(True).alias("held")).unionByName(
-        asking.select(*columns, F.lit(True).alias("asks"), F.lit(False).alias("held"))
+    classed = groups.join(known, "doc", "left").select("nth", "key", "size", "doc", F.coalesce("component", "doc").alias("class"))
+    sizes = classed.groupBy("nth", "key", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    mixed_groups = sizes.groupBy("nth", "key").agg(
+        F.max(F.struct("n", "class")).alias("largest"), F.count("*").alias("kinds"),
+        F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("parts"),
     )
+    members = classed.drop("size").join(mixed_groups.where("kinds > 1"), ["nth", "key"])
+    held = members.withColumn("block", F.pmod(F.xxhash64("doc"), "parts"))
+    asking = members.where("class != largest.class").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    columns = ["nth", "key", "block", "doc", "class"]
+    return held.select(*columns, F.lit(False).alias("asks")).unionByName(asking.select(*columns, F.lit(True).alias("asks")))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -231,33 +293,32 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """``node, component`` of different texts that verified links join; texts without a link are not listed."""
-    keyed = sketches.select("doc", F.posexplode("keys").alias("nth", "key")).unionByName(_rarest_shingles(sketches))
+    keyed = sketches.select("doc", "size", F.posexplode("keys").alias("nth", "key")).unionByName(_rarest_shingles(sketches))
     keyed = saved(keyed, "duplicate-keys")
     shared = keyed.groupBy("nth", "key").agg(F.count("*").alias("n")).where("n > 1")
     groups = saved(keyed.join(shared, ["nth", "key"]), "duplicate-groups")
     weights = groups.groupBy("doc").agg(F.sum("n").alias("weight"))
     weights = saved(weights.join(sketches.select("doc", "signature"), "doc"), "duplicate-signatures")
 
-    tries, blocks, tried, links = 1, _first_blocks(groups), None, None
-    while True:
-        pairs = (
-            blocks.join(weights, "doc")
-            .repartition("nth", "key", "block")
-            .sortWithinPartitions("nth", "key", "block", "asks", F.desc("weight"), "doc")
-            .drop("weight")
-            .mapInPandas(_likely_pairs(tries, apart=tried is not None), "a bigint, b bigint, more boolean")
-        )
-        pairs = saved(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "duplicate-pairs")
-        new = pairs.select("a", "b")
-        if tried is not None:
-            new = saved(new.join(tried, ["a", "b"], "left_anti"), "duplicate-pairs")
-        found = saved(_verified(new, texts), "duplicate-links")
-        links = found if links is None else links.unionByName(found)
-        tried = new if tried is None else tried.unionByName(new)
-        classes = connected_components(links)
-        if pairs.where("more").isEmpty():
-            return classes
-        tries, blocks = tries * 32, _open_blocks(groups, classes)
+    pairs = (
+        _first_blocks(groups).join(weights, "doc")
+        .repartition("nth", "key", "block")
+        .sortWithinPartitions("nth", "key", "block", F.desc("weight"), "doc")
+        .drop("weight")
+        .mapInPandas(_most_likely_pairs, "a bigint, b bigint")
+    )
+    links = saved(_verified(saved(pairs.distinct(), "duplicate-pairs"), texts), "duplicate-links").select("a", "b")
+
+    blocks = saved(_open_blocks(groups, connected_components(links)), "duplicate-blocks")
+    found = texts.join(blocks.select("doc").distinct(), "doc").select("doc", "text").mapInPandas(_shingled, "doc bigint, found binary")
+    joining = (
+        blocks.join(saved(found, "duplicate-shingles"), "doc")
+        .join(weights.drop("weight"), "doc")
+        .repartition("nth", "key", "block")
+        .sortWithinPartitions("nth", "key", "block", "asks", "doc")
+        .mapInPandas(_joining_links, "a bigint, b bigint")
+    )
+    return connected_components(links.unionByName(saved(joining, "duplicate-links")))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,8 +326,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     docs = documents.select(
         F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, keys array<bigint>, short array<bigint>, signature binary"), "sketches")
-    same = sketches.groupBy("same").agg(F.min(F.struct("doc", "keys", "short", "signature")).alias("first"))
+    sketches = saved(docs.mapInPandas(_sketch, "doc bigint, same binary, size bigint, keys array<bigint>, short array<bigint>, signature binary"), "sketches")
+    same = sketches.groupBy("same").agg(F.min(F.struct("doc", "size", "keys", "short", "signature")).alias("first"))
     firsts = saved(same.select("first.*"), "different-texts")
     classes = near_duplicate_classes(docs, firsts)
     members = sketches.select("doc", "same").join(same.select("same", F.col("first.doc").alias("node")), "same")

@@ -100,6 +100,19 @@ def test_large_groups_are_split_into_blocks(documents, monkeypatch):
     assert got == plain_classes(rows)
 
 
+def test_only_links_that_join_classes_leave_a_group():
+    # Two families, each a row of texts that drift apart, so that most of their pairs are unlike.
+    texts = [[f"w{family}x{i}" for i in range(at, at + 100)] for family in range(2) for at in range(0, 400, 5)]
+    found = [nd.shingles(nd.word_hashes(" ".join(x))) for x in texts]
+    rows = nd.pd.DataFrame(
+        [(0, 7, 0, doc, doc, nd.signature(f).tobytes(), nd.occurrences(f).tobytes(), asks) for asks in (False, True) for doc, f in enumerate(found)],
+        columns=["nth", "key", "block", "doc", "class", "signature", "found", "asks"],
+    )
+    links = nd.pd.concat(nd._joining_links(iter([rows[:200], rows[200:]])))
+    assert len(links) == len(texts) - 2
+    assert ((links.a < 80) == (links.b < 80)).all()
+
+
 def test_exactly_the_least_similarity_is_enough():
     a, b = nd.np.arange(31, dtype=nd.np.uint64), nd.np.arange(3, 35, dtype=nd.np.uint64)
     assert nd.aligned_similarity(a, b) == 28 / 35 == nd.SIMILARITY
