@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from answerlens.llm import vector_links as vl
+from answerlens.storage import saved
 
 
 def brute_force(rows):
@@ -48,5 +49,17 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block):
     assert sum(r.n_links for r in got) > 500
 
 
+def test_parts_send_codes_and_the_vectors_that_pass(spark, monkeypatch):
+    monkeypatch.setattr(vl, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(vl, "PART_VALUES", 16 * 50)
+    sent = {}
+    monkeypatch.setattr(vl, "saved", lambda df, job: sent.setdefault(job, []).append(kept := saved(df, job)) or kept)
+    rows = made_up_vectors(12, 25, seed=3)
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").repartition(3)
+    got = vl.vector_links(table).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == brute_force(rows)
+    assert max(r.parts for df in sent["vector-parts"] for r in df.collect()) > 2
+
+
 def test_empty_table(spark):
     assert vl.vector_links(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).collect() == []
