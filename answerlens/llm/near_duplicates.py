@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from answerlens.llm.words import mixed, run_starts, shingles, word_hashes
 from answerlens.operators.components import connected_components
+from answerlens.plans.joins import possible_matches
 from answerlens.storage import saved
 
 SHINGLE = 5
@@ -280,8 +281,6 @@ def _open_blocks(groups: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` that are similar enough, with their similarity."""
-    asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    texts = saved(texts.join(asked, "doc"), "duplicate-texts")
     return (
         pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
@@ -299,6 +298,8 @@ def near_duplicate_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     groups = saved(keyed.join(shared, ["nth", "key"]), "duplicate-groups")
     weights = groups.groupBy("doc").agg(F.sum("n").alias("weight"))
     weights = saved(weights.join(sketches.select("doc", "signature"), "doc"), "duplicate-signatures")
+    # Texts are most of the data: those without a candidate are left behind before any join.
+    texts = saved(possible_matches(texts, weights, "doc"), "duplicate-texts")
 
     pairs = (
         _first_blocks(groups).join(weights, "doc")

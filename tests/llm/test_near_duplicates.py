@@ -100,6 +100,25 @@ def test_large_groups_are_split_into_blocks(documents, monkeypatch):
     assert got == plain_classes(rows)
 
 
+def test_texts_without_candidates_are_not_shuffled(spark, documents, monkeypatch):
+    plans, saved = [], nd.saved
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, job)
+
+    monkeypatch.setattr(nd, "saved", noted)
+    rows = edited_families(5, 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than fit a broadcast
+    try:
+        got = {x.doc_id: x.class_id for x in nd.near_duplicates(documents(rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == plain_classes(rows)
+    over_documents = [p for p in plans if "Scan ExistingRDD" in p]
+    assert over_documents and not any("SortMergeJoin" in p for p in over_documents)
+
+
 def test_only_links_that_join_classes_leave_a_group():
     # Two families, each a row of texts that drift apart, so that most of their pairs are unlike.
     texts = [[f"w{family}x{i}" for i in range(at, at + 100)] for family in range(2) for at in range(0, 400, 5)]
